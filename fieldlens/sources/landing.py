@@ -74,43 +74,7 @@ class Landing:
 
     # ------------------------------------------------------------------ profile
     def _profile_plan(self) -> DataFrame:
-        fields = self.fields
-        n = len(fields)
-        first_null = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(i + 1))
-                                  for i, f in enumerate(fields)], F.lit(n + 1))
-        header = F.col("record_no") == 1
-        # Per load and first-null position: a hash aggregate combined map-side,
-        # so the shuffle carries at most width+2 rows per load whatever its size.
-        shapes = (self.df.select(*LOAD_KEYS, F.when(~header, first_null).alias("first_null"))
-                  .groupBy(*LOAD_KEYS, "first_null").agg(F.count(F.lit(1)).alias("n")))
-        hist = shapes.groupBy(*LOAD_KEYS).agg(
-            F.collect_list(F.when(F.col("first_null").isNotNull(),
-                                  F.struct("first_null", "n"))).alias("hist"))
-        # Header records: one row per load.
-        hdrs = self.df.filter(header).select("load_id", F.array(*fields).alias("hdr"))
-        loads = hist.join(hdrs, "load_id", "left")
-        width = F.coalesce(F.size(F.filter("hdr", lambda x: x.isNotNull())), F.lit(0))
-        loads = loads.select(
-            *LOAD_KEYS,
-            F.lit(self.form).alias("form"),
-            width.cast("int").alias("width"),
-            F.coalesce(F.slice("hdr", 1, F.greatest(width, F.lit(1))),
-                       F.array().cast("array<string>")).alias("headers"),
-            F.aggregate("hist", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]).alias("records"),
-            F.col("hist"),
-        )
-        loads = loads.withColumn("short_records", F.aggregate(
-            F.filter("hist", lambda x: x["first_null"] <= F.col("width")),
-            F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])).drop("hist")
-        loads = loads.withColumn("headers", F.when(F.col("width") > 0, F.col("headers"))
-                                 .otherwise(F.array().cast("array<string>")))
-        loads = loads.withColumn("valid", F.col("short_records") == 0)
-        newest = Window.partitionBy("file_name").orderBy(
-            F.col("valid").desc(), F.col("loaded_at").desc(), F.col("load_id").desc())
-        loads = loads.withColumn("is_current", F.col("valid") & (F.row_number().over(newest) == 1))
-        status = (F.when(~F.col("valid"), "rejected")
-                  .when(F.col("is_current"), "current").otherwise("superseded"))
-        return loads.withColumn("status", status)
+        return mark_current(load_summaries(self.df, self.fields, self.form))
 
     def profile(self) -> DataFrame:
         """One row per load: load keys, form, width, headers (array of the
@@ -176,6 +140,52 @@ class Landing:
         return joined.select(*keep, *outs)
 
 
+def load_summaries(df: DataFrame, fields: list[str], form: str) -> DataFrame:
+    """One row per load of ``df``: load keys, form, width, headers (fields
+    1..width of the header record), records, short_records and valid."""
+    n = len(fields)
+    first_null = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(i + 1))
+                              for i, f in enumerate(fields)], F.lit(n + 1))
+    header = F.col("record_no") == 1
+    # Per load and first-null position: a hash aggregate combined map-side,
+    # so the shuffle carries at most width+2 rows per load whatever its size.
+    shapes = (df.select(*LOAD_KEYS, F.when(~header, first_null).alias("first_null"))
+              .groupBy(*LOAD_KEYS, "first_null").agg(F.count(F.lit(1)).alias("n")))
+    hist = shapes.groupBy(*LOAD_KEYS).agg(
+        F.collect_list(F.when(F.col("first_null").isNotNull(),
+                              F.struct("first_null", "n"))).alias("hist"))
+    # Header records: one row per load.
+    hdrs = df.filter(header).select("load_id", F.array(*fields).alias("hdr"))
+    loads = hist.join(hdrs, "load_id", "left")
+    width = F.coalesce(F.size(F.filter("hdr", lambda x: x.isNotNull())), F.lit(0))
+    loads = loads.select(
+        *LOAD_KEYS,
+        F.lit(form).alias("form"),
+        width.cast("int").alias("width"),
+        F.coalesce(F.slice("hdr", 1, F.greatest(width, F.lit(1))),
+                   F.array().cast("array<string>")).alias("headers"),
+        F.aggregate("hist", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]).alias("records"),
+        F.col("hist"),
+    )
+    loads = loads.withColumn("short_records", F.aggregate(
+        F.filter("hist", lambda x: x["first_null"] <= F.col("width")),
+        F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])).drop("hist")
+    loads = loads.withColumn("headers", F.when(F.col("width") > 0, F.col("headers"))
+                             .otherwise(F.array().cast("array<string>")))
+    return loads.withColumn("valid", F.col("short_records") == 0)
+
+
+def mark_current(loads: DataFrame) -> DataFrame:
+    """Add is_current (newest valid load of its file by loaded_at, then
+    load_id) and status (rejected, current or superseded)."""
+    newest = Window.partitionBy("file_name").orderBy(
+        F.col("valid").desc(), F.col("loaded_at").desc(), F.col("load_id").desc())
+    loads = loads.withColumn("is_current", F.col("valid") & (F.row_number().over(newest) == 1))
+    status = (F.when(~F.col("valid"), "rejected")
+              .when(F.col("is_current"), "current").otherwise("superseded"))
+    return loads.withColumn("status", status)
+
+
 def pick_field(position: Column, candidates: list[int], fields: list[str]) -> Column:
     """The csv_fieldN column at ``position``, over the positions that occur."""
     expr = None
