@@ -56,6 +56,9 @@ def fit_and_predict(features: DataFrame, upper_quantile: float = 0.99) -> DataFr
     11-digit yield do not dominate) and predict for every plot."""
     reported = features.filter(F.col("observed_yield").isNotNull())
     bound = reported.agg(F.percentile_approx("observed_yield", upper_quantile, 10000)).first()[0]
+    if bound is None:
+        # Nothing reported to learn from: no prediction.
+        return features.withColumn("predicted_yield", F.lit(None).cast("double"))
     train = reported.filter((F.col("observed_yield") >= 0) & (F.col("observed_yield") <= bound))
     model = yield_model(features).fit(train)
     return model.transform(features)
