@@ -1,12 +1,11 @@
-"""Connected components over a bipartite node / attribute graph.
-
-Nodes that share an attribute are linked.  Rather than emitting every pair
-of nodes sharing an attribute (quadratic in a hot attribute), labels flow
-node -> attribute -> node: each round, an attribute takes the smallest
-label of its nodes and each node the smallest label of its attributes.
-Both steps are hash aggregates combined map-side, so a hot attribute never
-gathers its rows in one task.  Labels only decrease, so rounds stop when
-none changes; lineage is cut with a reliable checkpoint every few rounds.
+"""Connected components of very large graphs, without a bound on rounds.
+
+Edges are rewritten until every node points straight at the smallest node of
+its component.  Each round lets every node hand its smallest neighbour to
+its larger neighbours, then to its smaller ones, so long chains fold up in
+about the logarithm of their length.  Both steps are aggregates and joins on
+the node: no neighbour list is ever gathered in one place, and adaptive
+execution splits the join partitions of very well connected nodes.
 """
 
 from __future__ import annotations
@@ -14,33 +13,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.session import checkpoint_root
-
-CHECKPOINT_EVERY = 3
-
-
-def connected_components(nodes: DataFrame, edge_sets: list[tuple[DataFrame, list[str]]],
-                         max_rounds: int = 100) -> DataFrame:
-    """``nodes(node)`` and edge sets ``(edges, attr_cols)`` (each edges table
-    has ``node`` plus its attribute columns, which may be collated text)
-    -> ``(node, label)`` where label is the smallest node id of the node's
-    component."""
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    sets = [(e.select("node", *cols).distinct().checkpoint(eager=True), cols) for e, cols in edge_sets]
-    for i in range(max_rounds):
-        pulled = None
-        for edges, cols in sets:
-            attr_label = edges.join(labels, "node").groupBy(*cols).agg(F.min("label").alias("al"))
-            p = edges.join(attr_label, cols).groupBy("node").agg(F.min("al").alias("pl"))
-            pulled = p if pulled is None else pulled.unionByName(p)
-        pulled = pulled.groupBy("node").agg(F.min("pl").alias("pl"))
-        new = labels.join(pulled, "node", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label"),
-            F.coalesce(F.col("pl") < F.col("label"), F.lit(False)).alias("_changed"))
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+from fieldlens.session import stored
+
+
+def link_components(edges: DataFrame) -> DataFrame:
+    """``edges(a, b)`` -> ``(node, label)`` for every node that has an edge
+    to another one; label is the smallest node of its component.  Rows with
+    a null end and loops are ignored."""
+    edges = stored(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"),
+                                                 F.least("a", "b").alias("b")).distinct(), "links")
+    while not _is_settled(edges):
+        edges = stored(_hand_down(_hand_up(edges)), "links")
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
+
+
+def _hand_up(edges: DataFrame) -> DataFrame:
+    """Larger neighbours of a node get the node's smallest neighbour."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.filter("b > a").join(least, "a").select(
+        F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _hand_down(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours get the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").filter("b > m").select(F.col("b").alias("a"),
+                                                           F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node with a smaller one has just that one, a root."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    open_nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .filter("up > 1 or (up = 1 and down = 1)")
+    return open_nodes.isEmpty()
+
+
+def connected_components(nodes: DataFrame, edge_sets: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Components of nodes that share attribute values.
+
+    ``nodes(node)`` and edge sets ``(edges, attr_cols)``, each edges table
+    having ``node`` and its attribute columns (which may be collated text)
+    -> ``(node, label)``; label is the smallest node of the component.
+    Each attribute value links its nodes to the smallest of them, so a very
+    common value adds one edge a node, never a pair for every two nodes.
+    """
+    links = None
+    for edges, cols in edge_sets:
+        first = edges.groupBy(*cols).agg(F.min("node").alias("b"))
+        found = edges.join(first, cols).select(F.col("node").alias("a"), "b")
+        links = found if links is None else links.unionByName(found)
+    labels = link_components(links)
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))

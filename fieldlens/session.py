@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (landing timestamps are
 # instants), adaptive execution for runtime re-planning of joins, skewed
@@ -40,20 +40,33 @@ def build_session(master: str | None = None, app_name: str = "fieldlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when that is unset
-    (local runs and tests) is a fresh folder under the system temp dir
-    chosen and registered, so executors and the driver agree on it.
+    This is the session's checkpoint folder, whether it came from
+    ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.  Local
+    runs without one get a fresh temporary folder; a cluster without one is
+    an error, because its machines do not see each other's disks.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = os.path.join(os.environ.get("TMPDIR", "/tmp"),
-                                  f"fieldlens-ckpt-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+            configured = tempfile.mkdtemp(prefix="fieldlens-")
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Cuts the lineage and survives lost executors; later reads do not
+    compute ``df`` again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
