@@ -19,6 +19,7 @@ from fieldlens.llm.tables import arrow_map, small_batches
 from fieldlens.llm.words import BLANK_SPLIT, mix, shingles, utf8, word_hashes
 
 FEATURE_BITS = 8
+KEPT_SCORE = 0.75         # how sure the scorer must be to keep a text
 #: A labeller says bad above the first value, good below the second.
 LABELLERS = {
     "repeated_words": (0.1, 0.03),       # words equal to the one before
@@ -40,7 +41,7 @@ def score_quality(docs: DataFrame, fit_rows: int = 6000) -> DataFrame:
 
     ``weak_label`` is the labellers' probability that the text is good and
     ``score`` that of the linear scorer, which learns from at most
-    ``fit_rows`` texts; ``keep`` is a score of at least 0.5.  A null text and
+    ``fit_rows`` texts; ``keep`` is a score of at least KEPT_SCORE.  A null text and
     one without words score 0 and are not kept.
     """
     docs = docs.select("doc_id", "text")
@@ -62,7 +63,7 @@ def score_quality(docs: DataFrame, fit_rows: int = 6000) -> DataFrame:
             value = scorer(features) if scorer else weak[_patterns(measures)]
             value = np.where(words > 0, value, 0)
             yield {"doc_id": batch.column("doc_id"), "weak_label": weak[_patterns(measures)],
-                   "score": value, "keep": pa.array(value >= 0.5)}
+                   "score": value, "keep": pa.array(value >= KEPT_SCORE)}
 
     return arrow_map(docs, score, "doc_id long, weak_label double, score double, keep boolean")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from fieldlens.llm.fitting import fold
 from fieldlens.llm.jaccard import jaccard_groups
 from fieldlens.llm.language import identify_language
 from fieldlens.llm.licenses import scan_licenses
+from fieldlens.llm.mixing import plan_mix
+from fieldlens.llm.packing import pack_documents
 from fieldlens.llm.quality import score_quality
+from fieldlens.llm.scoring import score_texts
 from fieldlens.llm.tables import table
 from fieldlens.llm.toxicity import score_toxicity
 
@@ -42,3 +47,22 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, learned from heuristic labellers alone."""
     return score_quality(table(spark, base_dir, "documents"))
+
+
+def mixing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a mix of one and a half times all words takes each document;
+    sources weigh 5, 2 and 1 in turn."""
+    plan = plan_mix(table(spark, base_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target",
+                       (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document packed into sequences of 2048 tokens."""
+    return pack_documents(table(spark, base_dir, "documents"),
+                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def lm_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of the ids is held out."""
+    return score_texts(table(spark, base_dir, "documents"), fold(7) != 2).withColumn("held_out", fold(7) == 2)
