@@ -8,15 +8,15 @@ n-grams that its filter would let through by chance; the highest count wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.fitting import sample_texts
-from fieldlens.llm.tables import arrow_map, small_batches
+from fieldlens.llm.tables import column_of
 from fieldlens.llm.words import mix, utf8
 
 SLOT_BITS = 18               # 2**18 slots of 64 language bits: 2 MB
@@ -29,7 +29,14 @@ _LETTER = np.array([32 if b < 128 and not chr(b).isalpha() else b | 32 if b < 12
 
 
 def identify_language(docs: DataFrame, training: DataFrame, fit_rows: int = 8000) -> DataFrame:
-    """``docs(doc_id, text)`` -> ``doc_id, lang_pred, score, known``.
+    """``docs(doc_id, text)`` -> ``doc_id, lang_pred, score, known``, one row
+    per input row; see ``language_of``."""
+    return docs.select("doc_id", language_of(training, fit_rows)("text").alias("found")).select("doc_id", "found.*")
+
+
+def language_of(training: DataFrame, fit_rows: int = 8000) -> Callable[[str], Column]:
+    """Learn languages and return a function of a text column that gives
+    ``lang_pred, score, known``.
 
     Learns from at most ``fit_rows`` rows of ``training(doc_id, text, lang)``
     with a language, the same number for each of up to 64 languages.  The
@@ -45,14 +52,8 @@ def identify_language(docs: DataFrame, training: DataFrame, fit_rows: int = 8000
         some = sample_texts(training, labelled.filter(F.col("label") == name), fit_rows // len(languages))
         texts += some[0]
         names += some[1]
-    model = docs.sparkSession.sparkContext.broadcast(LanguageFilters(texts, names))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in small_batches(batches, "text"):
-            yield {"doc_id": batch.column("doc_id"), **model.value(batch.column("text"))}
-
-    return arrow_map(docs.select("doc_id", "text"), predict,
-                     "doc_id long, lang_pred string, score double, known double")
+    model = training.sparkSession.sparkContext.broadcast(LanguageFilters(texts, names))
+    return column_of(lambda text: model.value(text), "lang_pred string, score double, known double")
 
 
 class LanguageFilters:

@@ -9,13 +9,15 @@ on which the labellers are silent or divided.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.fitting import Logistic, sample_texts
-from fieldlens.llm.tables import arrow_map, small_batches
+from fieldlens.llm.tables import arrow_map, column_of, small_batches
 from fieldlens.llm.words import BLANK_SPLIT, mix, shingles, utf8, word_hashes
 
 FEATURE_BITS = 8
@@ -37,12 +39,18 @@ _CLASS = np.array([0 if b in b" \t\r" else 1 if b == 10 else 2 if 97 <= b < 123
 
 def score_quality(docs: DataFrame, fit_rows: int = 6000) -> DataFrame:
     """``docs(doc_id, text)`` -> ``doc_id, weak_label, score, keep``, one row
-    per input row.
+    per input row; see ``quality_of``."""
+    return docs.select("doc_id", quality_of(docs, fit_rows)("text").alias("found")).select("doc_id", "found.*")
+
+
+def quality_of(docs: DataFrame, fit_rows: int = 6000) -> Callable[[str], Column]:
+    """Learn from the texts of ``docs`` and return a function of a text column
+    that gives ``weak_label, score, keep``.
 
     ``weak_label`` is the labellers' probability that the text is good and
     ``score`` that of the linear scorer, which learns from at most
-    ``fit_rows`` texts; ``keep`` is a score of at least KEPT_SCORE.  A null text and
-    one without words score 0 and are not kept.
+    ``fit_rows`` texts; ``keep`` is a score of at least KEPT_SCORE.  A null
+    text and one without words score 0 and are not kept.
     """
     docs = docs.select("doc_id", "text")
 
@@ -56,16 +64,14 @@ def score_quality(docs: DataFrame, fit_rows: int = 6000) -> DataFrame:
     texts, _ = sample_texts(docs, docs.select("doc_id", F.lit(1).alias("label")), fit_rows)
     shared = docs.sparkSession.sparkContext.broadcast((weak, _fit(texts, weak)))
 
-    def score(batches):
+    def score(text):
         weak, scorer = shared.value
-        for batch in small_batches(batches, "text"):
-            measures, features, words = _measures(batch.column("text"))
-            value = scorer(features) if scorer else weak[_patterns(measures)]
-            value = np.where(words > 0, value, 0)
-            yield {"doc_id": batch.column("doc_id"), "weak_label": weak[_patterns(measures)],
-                   "score": value, "keep": pa.array(value >= KEPT_SCORE)}
+        measures, features, words = _measures(text)
+        label = weak[_patterns(measures)]
+        value = np.where(words > 0, scorer(features) if scorer else label, 0)
+        return {"weak_label": label, "score": value, "keep": pa.array(value >= KEPT_SCORE)}
 
-    return arrow_map(docs, score, "doc_id long, weak_label double, score double, keep boolean")
+    return column_of(score, "weak_label double, score double, keep boolean")
 
 
 def _fit(texts: list[str], weak: np.ndarray) -> Logistic | None:

@@ -12,10 +12,12 @@ from fieldlens.llm.jaccard import jaccard_groups
 from fieldlens.llm.language import identify_language
 from fieldlens.llm.licenses import scan_licenses
 from fieldlens.llm.mixing import plan_mix
+from fieldlens.llm.neighbours import nearest
 from fieldlens.llm.packing import pack_documents
 from fieldlens.llm.quality import score_quality
 from fieldlens.llm.scoring import score_texts
 from fieldlens.llm.tables import table
+from fieldlens.llm.topk import exact_top
 from fieldlens.llm.toxicity import score_toxicity
 
 
@@ -66,3 +68,17 @@ def packing(spark: SparkSession, base_dir: str) -> DataFrame:
 def lm_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model scores of every document; a seventh of the ids is held out."""
     return score_texts(table(spark, base_dir, "documents"), fold(7) != 2).withColumn("held_out", fold(7) == 2)
+
+
+def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+
+
+def exact_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best integer inner products for every twentieth vector."""
+    return exact_top(_vectors(spark, base_dir), F.col("vec_id") % 20 == 0)
+
+
+def nearest_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest(_vectors(spark, base_dir), F.col("vec_id") % 20 == 0)

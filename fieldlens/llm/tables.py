@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,22 @@ def arrow_map(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iter
     return df.mapInArrow(apply, schema)
 
 
+def column_of(function: Callable[[pa.Array], dict], schema: str) -> Callable[[str], Column]:
+    """A function of a text column that gives a struct, computed for a few MB
+    of text at a time.  Rows keep their other columns without a join."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    @F.arrow_udf(StructType.fromDDL(schema))
+    def apply(text: pa.Array) -> pa.Array:
+        found = [function(part.column(0)) for part in
+                 small_batches([pa.RecordBatch.from_arrays([text], ["text"])], "text")]
+        return pa.concat_arrays([pa.StructArray.from_arrays(
+            [_array(part[f.name], f.type) for f in fields], fields=list(fields)) for part in found]) \
+            if found else pa.array([], pa.struct(list(fields)))
+
+    return apply
+
+
 def _array(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
