@@ -23,18 +23,18 @@ SLOT_BITS = 18               # 2**18 slots of 64 language bits: 2 MB
 HASHES = 3
 MIN_SHARE = 1e-5             # of a language's n-grams, to be typical of it
 MIN_RATIO = 0.3              # of the share in the language that has it most
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _LETTER = np.array([32 if b < 128 and not chr(b).isalpha() else b | 32 if b < 128 else b
                     for b in range(256)], np.uint8)
 
 
-def identify_language(docs: DataFrame, training: DataFrame, fit_rows: int = 8000) -> DataFrame:
+def identify_language(docs: DataFrame, training: DataFrame, fit_rows: int = 4000) -> DataFrame:
     """``docs(doc_id, text)`` -> ``doc_id, lang_pred, score, known``, one row
     per input row; see ``language_of``."""
     return docs.select("doc_id", language_of(training, fit_rows)("text").alias("found")).select("doc_id", "found.*")
 
 
-def language_of(training: DataFrame, fit_rows: int = 8000) -> Callable[[str], Column]:
+def language_of(training: DataFrame, fit_rows: int = 4000) -> Callable[[str], Column]:
     """Learn languages and return a function of a text column that gives
     ``lang_pred, score, known``.
 

@@ -45,6 +45,16 @@ def count_grams(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return gram[start], np.diff(np.append(start, len(gram)))
 
 
+def add_counts(a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge two sorted lists of distinct grams with their counts."""
+    at = np.minimum(np.searchsorted(a, b), max(0, len(a) - 1))
+    old = a[at] == b if len(a) else np.zeros(len(b), bool)
+    n_a = n_a.copy()
+    n_a[at[old]] += n_b[old]
+    place = np.searchsorted(a, b[~old])
+    return np.insert(a, place, b[~old]), np.insert(n_a, place, n_b[~old])
+
+
 def _mask(size: int) -> np.uint64:
     return np.uint64((1 << 8 * size) - 1)
 

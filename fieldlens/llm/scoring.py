@@ -28,6 +28,8 @@ from fieldlens.session import stored
 
 SYMBOLS_KEPT = 1_000_000     # most entries of one order of the trie
 COMMON_WORDS = 4000
+HELD_GRAMS = 2_000_000       # counted in a task before they are passed on
+EXCHANGED_BYTES = 8 << 20    # text whose rare words are exchanged together
 SAMPLE_ROWS = 3000
 _LOWER = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], np.uint8)
 
@@ -82,10 +84,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 def _levels(texts: DataFrame) -> list[tuple]:
     """Trie levels from the grams of all training texts."""
     def count(batches):
-        for batch in small_batches(batches, "text", 32 << 20):
+        held = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in small_batches(batches, "text"):
             data, first = utf8(batch.column("text"))
-            gram, n = ppm.count_grams(_LOWER[data], first)
-            yield {"gram": gram.view(np.int64), "n": n}
+            held = ppm.add_counts(*held, *ppm.count_grams(_LOWER[data], first))
+            if len(held[0]) > HELD_GRAMS:
+                yield {"gram": held[0].view(np.int64), "n": held[1]}
+                held = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        yield {"gram": held[0].view(np.int64), "n": held[1]}
 
     level = stored(arrow_map(texts.select("text"), count, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n")), "grams")
@@ -133,7 +139,7 @@ def _exchange(docs: DataFrame, common, parts: int) -> DataFrame:
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         task = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(small_batches(batches, "text")):
+        for number, batch in enumerate(small_batches(batches, "text", EXCHANGED_BYTES)):
             words, begin = word_hashes(*utf8(batch.column("text")))
             train = batch.column("train").to_numpy(zero_copy_only=False).astype(bool)
             text = np.repeat(np.arange(len(train)), np.diff(begin))

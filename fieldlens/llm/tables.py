@@ -47,9 +47,9 @@ def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str,
-                  max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                  max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``max_bytes`` in each; a
-    single longer text stays whole."""
+    single longer text stays whole.  Arrays made from a batch stay small too."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -68,13 +68,14 @@ def arrow_map(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iter
     def apply(batches):
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays([_array(columns[f.name], f.type) for f in fields], schema=fields)
+        pa.default_memory_pool().release_unused()      # workers live on after their task
 
     return df.mapInArrow(apply, schema)
 
 
 def column_of(function: Callable[[pa.Array], dict], schema: str) -> Callable[[str], Column]:
-    """A function of a text column that gives a struct, computed for a few MB
-    of text at a time.  Rows keep their other columns without a join."""
+    """A function of a text column that gives a struct, computed for about
+    1 MB of text at a time.  Rows keep their other columns without a join."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(StructType.fromDDL(schema))
