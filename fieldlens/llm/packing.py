@@ -14,6 +14,7 @@ import heapq
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 2048,
     ids are packed like all others.
     """
     def cut(batches):
-        ids_of = _WordTokenizer(tokenizer)
+        ids_of = _word_tokenizer(tokenizer)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches, "text"):
@@ -114,6 +115,12 @@ class _WordTokenizer:
                 self.known[word] = ids[lo:hi].tobytes()
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(path: str) -> _WordTokenizer:
+    """One for all tasks of a worker, so that known words stay known."""
+    return _WordTokenizer(path)
+
+
 def pack_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:
     """Shortest-pack-first packing: ``(times used, [(length, repeats)...])``.
 
