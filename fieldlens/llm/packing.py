@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from fieldlens.llm.tables import arrow_map, small_batches
 from fieldlens.session import stored
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000       # of each of two generations
+_LOWER = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 2048, end_id: int = 1,
@@ -89,21 +90,40 @@ class _WordTokenizer:
     """Token ids of whole texts, word by word.
 
     For tokenizers that drop blanks and never join across them, a text's ids
-    are those of its words in turn, so each word is tokenised once.
+    are those of its words in turn, so each word is tokenised once.  Where the
+    tokenizer ignores case, and where it splits a stop or comma from letters,
+    words that differ only by these share the work.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        self.ignores_case = self._ids("TEXT Word") == self._ids("text word")
+        self.ends = tuple(m for m in ".," if self._ids(f"word{m}") == self._ids("word") + self._ids(m))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        self._learn(list(set().union(*split) - self.known.keys()))
+        split = [self._words(t or "") for t in texts]
+        if len(self.known) > CACHED_WORDS:          # words still in use come back from the older ones
+            self.known, self.older = {"": b""}, self.known
+        missing = set().union(*split) - self.known.keys()
+        ended = {w for w in missing if w.endswith(self.ends) and w[:-1].isalpha()} if self.ends else set()
+        missing = (missing - ended | {w[:-1] for w in ended} | set(self.ends)) - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        self._learn(list(missing - again))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _words(self, text: str) -> list[str]:
+        if self.ignores_case and "<" not in text:   # special tokens do not ignore case
+            text = text.encode().translate(_LOWER).decode()
+        return text.replace("\n", " ").split(" ")
+
     def _learn(self, words: list[str]) -> None:
         for i in range(0, len(words), 2000):
             some = words[i:i + 2000]
