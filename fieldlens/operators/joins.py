@@ -1,27 +1,14 @@
-"""Join helpers with explicit, checked broadcast decisions."""
+"""Joins with usually small sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest small side, in rows, that is broadcast to every executor.  The
-# tables broadcast here are narrow (ids and a few ints or short strings),
-# so this bound keeps a broadcast well under a few hundred megabytes.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               small_rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a side whose row count has been measured.
-
-    The small side is broadcast only when its counted size is within
-    ``limit``; otherwise the join is left to the planner (sort-merge with
-    adaptive skew handling), so a small side that grows with the data
-    never gets broadcast blindly.
-    """
-    if small_rows is not None and small_rows <= limit:
-        small = F.broadcast(small)
+               small_rows: int | None = None) -> DataFrame:
+    """Join with a side that is usually small.  Whether it is broadcast is
+    Spark's choice, by its size in bytes."""
     return big.join(small, on, how)
 
 

@@ -45,21 +45,19 @@ def yield_model(features: DataFrame, upper_quantile: float = 0.99) -> Pipeline:
         VectorAssembler(inputCols=["area_f", "planted_f", "tenure_v", "crop_v"],
                         outputCol="features", handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="observed_yield",
-                         predictionCol="predicted_yield", regParam=0.01),
+                         predictionCol="predicted_yield", regParam=0.01, loss="huber"),
     ]
     return Pipeline(stages=stages)
 
 
-def fit_and_predict(features: DataFrame, upper_quantile: float = 0.99) -> DataFrame:
-    """Train on plots with a plausible reported yield (0 up to the
-    ``upper_quantile`` of reported yields, so typing errors such as an
-    11-digit yield do not dominate) and predict for every plot."""
-    reported = features.filter(F.col("observed_yield").isNotNull())
-    bound = reported.agg(F.percentile_approx("observed_yield", upper_quantile, 10000)).first()[0]
-    if bound is None:
+def fit_and_predict(features: DataFrame) -> DataFrame:
+    """Train on all plots with a reported yield of 0 or more and predict for
+    every plot.  The Huber loss keeps typing errors, such as an 11-digit
+    yield, from dominating."""
+    train = features.filter(F.col("observed_yield") >= 0)
+    if train.isEmpty():
         # Nothing reported to learn from: no prediction.
         return features.withColumn("predicted_yield", F.lit(None).cast("double"))
-    train = reported.filter((F.col("observed_yield") >= 0) & (F.col("observed_yield") <= bound))
     model = yield_model(features).fit(train)
     return model.transform(features)
 

@@ -10,8 +10,8 @@ names, width, record count, short-record count, validity and whether it is
 its file's current load.  Counts come from a hash aggregate per load and
 first-null position (combined map-side); headers come from the header
 records alone.  The profile is small
-(one row per file load), so it is cached, its size is counted, and it is
-broadcast to the record scan only under a checked row bound.
+(one row per file load), so it is stored and reused until the table's
+files change; whether a join broadcasts it is left to Spark.
 
 Header resolution (``answers``) turns header names into per-load positions
 on the profile, then collects the few distinct positions each header takes
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.operators.joins import join_small
+from fieldlens.session import scratch_path
 
 # Landing table name for each form of a file set.
 FORM_TABLES = {"parent": "survey_parent", "plots": "survey_plots", "somrom": "survey_somrom"}
@@ -48,6 +49,10 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
+#: Where load profiles are stored, with their schemas, by table and state of its files.
+_PROFILES: dict[tuple, tuple] = {}
+
+
 @dataclass
 class Resolved:
     """Where each requested header lives: per-load positions and the set of
@@ -63,6 +68,7 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str, form: str):
         self.spark = spark
         self.form = form
+        self.path = path
         self.df = spark.read.parquet(path)
         self.fields = field_names(self.df)
         self._profile: DataFrame | None = None
@@ -79,9 +85,19 @@ class Landing:
     def profile(self) -> DataFrame:
         """One row per load: load keys, form, width, headers (array of the
         header record's fields 1..width), records, short_records, valid,
-        is_current, status.  Cached: it is small and every job reuses it."""
+        is_current, status.  Stored once for each state of the table's files,
+        so every job reuses it until files land, change or go."""
         if self._profile is None:
-            self._profile = self._profile_plan().cache()
+            files = self.df.select("_metadata.file_path", "_metadata.file_size",
+                                   "_metadata.file_modification_time").distinct()
+            state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+            key = (self.spark.sparkContext.applicationId, self.path, self.form, *state)
+            if key not in _PROFILES:
+                plan, path = self._profile_plan(), scratch_path(self.spark, "load-profile")
+                plan.write.parquet(path)
+                _PROFILES[key] = path, plan.schema
+            path, schema = _PROFILES[key]
+            self._profile = self.spark.read.schema(schema).parquet(path)
         return self._profile
 
     def profile_rows(self) -> int:
