@@ -47,11 +47,14 @@ def language_of(training: DataFrame, fit_rows: int = 4000) -> Callable[[str], Co
     labelled = training.filter("lang is not null").select("doc_id", F.col("lang").alias("label"))
     languages = [r["label"] for r in labelled.groupBy("label").count().orderBy(
         F.desc("count"), "label").limit(64).collect()]
-    texts, names = [], []
+    share = fit_rows // max(1, len(languages))
+    some = labelled.limit(0)
     for name in languages:
-        some = sample_texts(training, labelled.filter(F.col("label") == name), fit_rows // len(languages))
-        texts += some[0]
-        names += some[1]
+        some = some.unionByName(labelled.filter(F.col("label") == name).orderBy(
+            F.xxhash64("doc_id", F.lit(17))).limit(share))
+    texts, names = sample_texts(training, some, fit_rows)
+    order = sorted(range(len(names)), key=lambda i: languages.index(names[i]))
+    texts, names = [texts[i] for i in order], [names[i] for i in order]
     model = training.sparkSession.sparkContext.broadcast(LanguageFilters(texts, names))
     return column_of(lambda text: model.value(text), "lang_pred string, score double, known double")
 

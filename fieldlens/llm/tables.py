@@ -82,9 +82,10 @@ def column_of(function: Callable[[pa.Array], dict], schema: str) -> Callable[[st
     def apply(text: pa.Array) -> pa.Array:
         found = [function(part.column(0)) for part in
                  small_batches([pa.RecordBatch.from_arrays([text], ["text"])], "text")]
-        return pa.concat_arrays([pa.StructArray.from_arrays(
-            [_array(part[f.name], f.type) for f in fields], fields=list(fields)) for part in found]) \
-            if found else pa.array([], pa.struct(list(fields)))
+        parts = [pa.StructArray.from_arrays([_array(part[f.name], f.type) for f in fields], fields=list(fields))
+                 for part in found]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(fields)))
 
     return apply
 
