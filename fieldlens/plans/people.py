@@ -13,7 +13,7 @@ from fieldlens.operators.graph import connected_components
 from fieldlens.operators.sequence import number_within_groups
 from fieldlens.plans.loading import _out
 from fieldlens.sources.landing import ORDER, Survey
-from fieldlens.sources.sinks import read_table, write_table
+from fieldlens.sources.sinks import save
 
 IDENTITY = ["birth_date_text", "farmer_name", "farmer_surname"]
 
@@ -23,9 +23,7 @@ def distinct_individuals(spark: SparkSession, base_dir: str, out_dir: str | None
     ignoring case and accents), blank names dropped after numbering.  Stored
     as the individuals snapshot and read back."""
     people = distinct_individuals_from(person_records(Survey(spark, base_dir).parent))
-    path = _out(spark, out_dir, "individuals")
-    write_table(people, path)
-    return read_table(spark, path)
+    return save(people, _out(spark, out_dir, "individuals"))
 
 
 def submission_occurrence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def duplicate_submission_report(spark: SparkSession, base_dir: str) -> DataFrame
     ans = parent.answers(mapping)
     key_col = next(n for n, h in mapping.items() if h == "KEY")
     ans = ans.filter(is_present(key_col))
-    whole = F.struct(*[F.col(n) for n in mapping])
+    whole = F.sha2(F.to_json(F.struct(*mapping)), 256)  # leaves null apart from ''
     g = ans.groupBy(F.col(key_col).alias("submission_key")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("file_name").alias("files"),

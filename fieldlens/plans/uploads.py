@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions import csvparse
 from fieldlens.plans.loading import _out
 from fieldlens.sources.landing import table_path
-from fieldlens.sources.sinks import append_events, read_table, stamp_defaults
+from fieldlens.sources.sinks import append_events, save, stamp_defaults
 
 DOCUMENT_COLUMNS = ["id", "file_name", "file_path", "uploaded_by_uid", "date_added", "status"]
 
@@ -34,7 +34,7 @@ def upload_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
     skipping files without content (empty files are kept)."""
     path = _out(spark, out_dir, "documents")
     ingest_documents(uploads(spark, base_dir), path)
-    return read_table(spark, path).select(*DOCUMENT_COLUMNS, "size")
+    return spark.read.parquet(path).select(*DOCUMENT_COLUMNS, "size")
 
 
 def upload_history(spark: SparkSession, base_dir: str,
@@ -92,7 +92,7 @@ def upload_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     parsed = parse_csv_documents(docs).cache()
     report = parsed.filter(F.col("kind") == "doc").select(
         F.col("document_id"), "status", "records")
-    report.write.mode("overwrite").parquet(_out(spark, out_dir, "csv_load_report"))
+    save(report, _out(spark, out_dir, "csv_load_report"))
     events = docs.select(F.col("date_added").cast("timestamp").alias("event_time"),
                          F.lit("CSVLoader").alias("event_source"),
                          F.lit("Start loading document").alias("event_message"),
