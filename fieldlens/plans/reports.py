@@ -8,7 +8,7 @@ Top-k reports use an ordered limit, which keeps k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.text import decimal_prefix, is_present, iso_instant, leading_date, number
@@ -148,17 +148,21 @@ def species_use_counts(spark: SparkSession, base_dir: str, prefix: str = "specie
     return long.groupBy("species", "use").agg(F.count(F.lit(1)).alias("n"))
 
 
+def coordinate_status(lat: str, lon: str) -> Column:
+    """Whether two coordinate answers are blank, unparseable, out_of_range or ok."""
+    y, x = number(lat), number(lon)
+    in_range = y.between(-90, 90) & x.between(-180, 180) & (y != 0) & (x != 0)
+    return (F.when(~is_present(lat) | ~is_present(lon), "blank")
+            .when(y.isNull() | x.isNull(), "unparseable")
+            .when(~in_range, "out_of_range").otherwise("ok"))
+
+
 def plot_coordinate_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status of each plot's edge coordinates and the usable values."""
     ans = Survey(spark, base_dir).plots.answers({"lat": "plot_edge-Latitude",
                                                  "lon": "plot_edge-Longitude"})
-    lat, lon = number("lat"), number("lon")
-    in_range = (lat.between(-90, 90) & lon.between(-180, 180) & (lat != 0) & (lon != 0))
-    status = (F.when(~is_present("lat") | ~is_present("lon"), "blank")
-              .when(lat.isNull() | lon.isNull(), "unparseable")
-              .when(~in_range, "out_of_range").otherwise("ok"))
-    out = ans.select("load_id", "record_no", status.alias("status"), lat.alias("_lat"),
-                     lon.alias("_lon"))
+    out = ans.select("load_id", "record_no", coordinate_status("lat", "lon").alias("status"),
+                     number("lat").alias("_lat"), number("lon").alias("_lon"))
     ok = F.col("status") == "ok"
     return out.select("load_id", "record_no", "status",
                       F.when(ok, F.col("_lat")).alias("latitude"),
