@@ -16,6 +16,7 @@ END = 255                    # never part of UTF-8; before and after each text
 SYMBOLS = 256
 FRAME = 8                    # bytes that frame a text: its end, and context for the next one
 BLOCK = 1 << 15              # grams looked up at a time
+SHORT = 2                    # contexts of up to so many bytes are few in any corpus
 
 
 def framed_grams(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +64,10 @@ class ByteTrie:
     """The trie as one hash table per order, from counted grams."""
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
-        """``levels`` has, for each context length from 0 to ORDER, the kept
-        grams and their counts, and the contexts and their total counts.
+        """``levels`` has, for each context length from 0 to ORDER, the grams
+        and their counts, and the contexts and their total counts.
 
-        A kept gram's shorter forms must be kept as well.  Bytes seen in a
-        context but not kept there add to the context's escape.
+        A gram's shorter forms must be there as well.
         """
         self.pairs, self.nodes = [], []
         sets = []
@@ -141,19 +141,57 @@ class ByteTrie:
         return out
 
 
-def levels_of(gram: np.ndarray, count: np.ndarray, least: int = 1) -> list[tuple]:
-    """The levels of a trie, from counted grams; keeps counts of ``least`` and more."""
+def levels_of(gram: np.ndarray, count: np.ndarray, orders: range = range(ORDER + 1)) -> list[tuple]:
+    """The levels of a trie for some context lengths, from counted grams."""
     def total(key, n):
         key, at = np.unique(key, return_inverse=True)
         return key, np.bincount(at, n, minlength=len(key))
 
     levels = []
-    for order in range(ORDER + 1):
+    for order in orders:
         key, n = total(gram & _mask(order + 1), count)
-        levels.append((key[n >= least], n[n >= least], *total(key >> np.uint64(8), n)))
+        levels.append((key, n, *total(key >> np.uint64(8), n)))
     return levels
 
 
+def home(gram: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model, 0 to parts-1, that a gram belongs to.
+
+    It depends on the last SHORT + 1 bytes of the context alone, so a part has
+    all that follows its longer contexts.
+    """
+    context = (gram >> np.uint64(8)) & _mask(SHORT + 1)
+    return ((context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+class CommonGrams:
+    """Probabilities of the training grams that texts need most often."""
+
+    def __init__(self, key: np.ndarray, n: np.ndarray, context: np.ndarray, total: np.ndarray):
+        """Grams with their counts, and at least their contexts with total counts."""
+        order = np.argsort(context)
+        whole = total[order][np.searchsorted(context[order], key >> np.uint64(8))]
+        self.table = _Table(key, [np.log10((n - 0.5) / whole)])
+
+    def score(self, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's log10 probability over its common grams; every other
+        gram to code, and the text that it stands in."""
+        view, coded = framed_grams(data, first)
+        begin = first + np.arange(len(first)) * FRAME
+        total = np.zeros(len(view) + 1)
+        others, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for lo in range(0, len(view), BLOCK):
+            at = lo + np.flatnonzero(coded[lo:lo + BLOCK])
+            gram = view[at].astype(np.uint64) & _mask(ORDER + 1)
+            slot, found = self.table.find(gram)
+            total[at[found]] = self.table.values[0][slot[found]]
+            others.append(gram[~found])
+            places.append(at[~found])
+        text = np.searchsorted(begin, np.concatenate(places), side="right") - 1
+        score = np.add.reduceat(total, begin[:-1]) if len(first) > 1 else np.zeros(0)
+        return score, np.concatenate(others), text
+
+
 class _Table:
     """Columns of float32 values by 64-bit key, found with vectorised probing."""
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldlens.llm import ppm
 from fieldlens.llm.language import identify_language
 from fieldlens.llm.licenses import scan_licenses
 from fieldlens.llm.mixing import mix_sources, plan_mix
@@ -49,6 +50,22 @@ def test_license_places(make_docs):
                                    (0, 0, None, None, "")]
 
 
+def test_byte_model_keeps_what_it_saw_once_in_a_large_corpus(make_docs):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=20_000)) for _ in range(25)]
+    texts += ["the quixotic zwieback vendor", "", "zwieback vendor, quixotic"]
+    got = score_texts(make_docs(texts), F.col("doc_id") < 27).collect()
+
+    def joined(some):
+        data = [np.frombuffer(t.encode(), np.uint8) for t in some]
+        return np.concatenate(data), np.cumsum([0, *map(len, data)])
+
+    trie = ppm.ByteTrie(ppm.levels_of(*ppm.count_grams(*joined(texts[:27]))))
+    expected = trie.score(*joined(texts))
+    assert [r["score"] for r in sorted(got, key=lambda r: r["doc_id"])] == pytest.approx(expected.tolist(), rel=1e-5)
+
+
 def test_packing_round_trip(make_docs):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["Stop.", "don't", "naïve", "42nd", "the", "<|endoftext|>", "a,b"])
