@@ -98,7 +98,7 @@ def _drawn(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return blocks.select("name", "block", "words").join(targets, "name") \
         .withColumn("rounds", rounds.cast("int")).withColumn("place", F.row_number().over(order).cast("long")) \
-        .withColumn("blocks", F.count(F.lit(1)).over(Window.partitionBy("name"))).withColumn("left", left) \
+        .withColumn("left", left) \
         .withColumn("whole", F.col("rounds") + ((F.col("left") >= F.col("words")) & (F.col("words") > 0)).cast("int")) \
         .withColumn("part", F.when((F.col("left") > 0) & (F.col("left") < F.col("words")), F.col("left")))
 
@@ -107,9 +107,11 @@ def _placed(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
     """``name, block, places``: the shard of every copy of a block."""
     copies = F.col("whole") + F.col("part").isNotNull().cast("int")
     used = drawn.select("name", "block", F.explode(F.sequence(F.lit(0), copies)).alias("copy"), "place",
-                        "blocks", copies.alias("copies")).filter("copy < copies")
-    # Full rounds come first, then the further blocks; these are the first in the order.
-    used = used.select("name", "block", "copy", (F.col("copy") * F.col("blocks") + F.col("place")).alias("draw"))
+                        copies.alias("copies")).filter("copy < copies")
+    # Full rounds come first, then the further blocks.  Blocks without words
+    # have no copy there, so draws are numbered over the copies themselves.
+    draw = F.row_number().over(Window.partitionBy("name").orderBy("copy", "place")).cast("long")
+    used = used.select("name", "block", "copy", draw.alias("draw"))
     used = stored(used, "quotas")
     ranges = _split(used.groupBy("name").agg(F.count(F.lit(1)).alias("n")), shards, seed)
     return used.join(ranges, ["name", "draw"]).groupBy("name", "block").agg(

@@ -102,6 +102,15 @@ def test_mix_meets_targets(spark):
         == {d: n for d, n in copies.items() if n}
 
 
+def test_mix_takes_every_drawn_block_of_sources_with_blank_texts(spark):
+    rows = [(10 * s + i, f"s{s:02}", "w" if i < 5 else None) for s in range(60) for i in range(8)]
+    plan = plan_mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    taken, target = {}, {r["source"]: r["target"] for r in plan}
+    for r in plan:
+        taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * len(r["shards"])
+    assert all(target[s] - 1 < taken[s] <= target[s] + 1e-6 for s in target)
+
+
 @pytest.mark.parametrize("search, whole", [(exact_top, True), (nearest, False)])
 def test_vector_search_equals_brute_force(spark, search, whole):
     rng = np.random.default_rng(3)
