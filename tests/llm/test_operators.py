@@ -111,6 +111,17 @@ def test_mix_takes_every_drawn_block_of_sources_with_blank_texts(spark):
     assert all(target[s] - 1 < taken[s] <= target[s] + 1e-6 for s in target)
 
 
+def test_more_than_64_languages(spark):
+    rng = random.Random(5)
+    rows = []
+    for language in range(70):               # made up: each has its own few words
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)]
+        rows += [(3 * language + i, " ".join(rng.choices(words, k=80)), f"l{language}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_language(docs, docs).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 @pytest.mark.parametrize("search, whole", [(exact_top, True), (nearest, False)])
 def test_vector_search_equals_brute_force(spark, search, whole):
     rng = np.random.default_rng(3)
