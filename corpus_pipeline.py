@@ -22,9 +22,10 @@ from fieldlens.session import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents in one language: not those without letters, nor those
-    where no language has half of the recognised n-grams."""
+    where no language has half of the recognised n-grams.  An n-gram may count
+    for several languages, so related ones do not take from each other."""
     found = docs.select(F.struct("*").alias("row"), language_of(docs)("text").alias("found"))
-    return found.filter("found.lang_pred <> 'und' and (found.known = 0 or found.score >= 0.5)").select("row.*")
+    return found.filter("found.lang_pred <> 'und' and (found.known = 0 or found.share >= 0.5)").select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

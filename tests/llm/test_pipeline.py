@@ -1,5 +1,7 @@
 """The corpus pipeline's stages on small made-up documents."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ def test_odd_rows_clashing_columns_and_no_rows(make_docs, spark, name):
     assert STAGES[name](spark, make_docs([]), "").isEmpty()
 
 
+def test_clean_texts_in_related_languages_stay(spark):
+    rng = random.Random(6)
+    shared, *own = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)] for _ in range(6)]
+    rows = [(10 * i + j, " ".join(rng.choices(shared, k=60) + rng.choices(words, k=40)), f"l{i}")
+            for i, words in enumerate(own) for j in range(10)]      # made-up languages that share words
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert STAGES["language"](spark, docs, "").count() == len(rows)
+
+
 def test_one_document_of_a_group_stays(make_docs, spark):
     words = [f"word{i}" for i in range(60)]
     near = " ".join(words[:-1] + ["changed"])
