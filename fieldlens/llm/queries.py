@@ -108,7 +108,7 @@ def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     fields = ["doc_id", "source", "lang", "n_chars"]
     rows = docs.select("doc_id", "lang", record_digest(*map(F.col, fields), F.col("text")).alias("leaf"),
                        record_digest(*map(F.col, fields), lowered).alias("today"))
-    proofs = prove(build_manifest(rows, "lang", ["doc_id"], ["doc_id", "today"]), F.col("today"))
+    proofs = prove(build_manifest(rows, "lang", ["doc_id"], ["doc_id", "today"]), "today")
     return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
                          "folded_root", "verified")
 
