@@ -9,9 +9,10 @@ positions in different loads (the parent form changed over time).
 names, width, record count, short-record count, validity and whether it is
 its file's current load.  Counts come from a hash aggregate per load and
 first-null position (combined map-side); headers come from the header
-records alone.  The profile is small
-(one row per file load), so it is stored and reused until the table's
-files change; whether a join broadcasts it is left to Spark.
+records alone.  Both are kept for each file of the table, so when a file
+lands only that file is read.  The profile is small (one row per file load)
+and stored for each state of the files; whether a join broadcasts it is left
+to Spark.
 
 Header resolution (``answers``) turns header names into per-load positions
 on the profile, then collects the few distinct positions each header takes
@@ -22,6 +23,8 @@ with a ``CASE`` on the load's position: column pruning reaches Parquet.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators.joins import join_small
 from fieldlens.session import scratch_path
+from fieldlens.sources.buckets import BucketedTable
 
 # Landing table name for each form of a file set.
 FORM_TABLES = {"parent": "survey_parent", "plots": "survey_plots", "somrom": "survey_somrom"}
@@ -51,6 +55,13 @@ def table_path(base_dir: str, table: str) -> str:
 
 #: Where load profiles are stored, with their schemas, by table and state of its files.
 _PROFILES: dict[tuple, tuple] = {}
+_FOLDERS: dict[tuple, str | None] = {}
+#: A shared folder that keeps what was read of each file for later sessions too.
+PROFILE_FOLDER = "spark.fieldlens.profiles"
+#: What tells one state of a file from another.
+FILE = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+_FILE_LOADS = ("file string, load_id bigint, file_name string, fileset_id bigint, loaded_at timestamp,"
+               " hist array<struct<first_null: int, n: bigint>>, hdr array<string>")
 
 
 @dataclass
@@ -79,8 +90,31 @@ class Landing:
         return cls(spark, table_path(base_dir, FORM_TABLES[form]), form)
 
     # ------------------------------------------------------------------ profile
-    def _profile_plan(self) -> DataFrame:
-        return mark_current(load_summaries(self.df, self.fields, self.form))
+    def files(self) -> DataFrame:
+        """The table's files as they are now, one ``file`` text each; lists them
+        without reading any."""
+        listed = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path)
+        return listed.select(F.to_json(F.struct(*FILE)).alias("file"))
+
+    def _file_loads(self) -> DataFrame:
+        """What each file holds of each load.  Reads only files not seen before."""
+        kept = self.spark.conf.get(PROFILE_FOLDER, None)
+        if kept:
+            folder = f"{kept.rstrip('/')}/{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+        else:
+            key = (self.spark.sparkContext.applicationId, self.path)
+            folder = _FOLDERS.setdefault(key, None) or scratch_path(self.spark, "file-profiles")
+            _FOLDERS[key] = folder
+        table = BucketedTable(self.spark, folder, "file", _FILE_LOADS, buckets=8)
+        files = self.files()
+        new = [r["file"] for r in files.join(table.read(), "file", "left_anti").collect()]
+        if new:
+            # Spark leaves out the other files when it plans the scan.
+            paths = [json.loads(f)["file_path"] for f in new]
+            landed = self.df.filter(F.col("_metadata.file_path").isin(paths)).select(
+                "*", F.to_json(F.struct(*FILE)).alias("file"))
+            table.merge(load_parts(landed, self.fields, "file"), lambda rows: rows.dropDuplicates(["file", *LOAD_KEYS]))
+        return table.read().join(files, "file", "left_semi")
 
     def profile(self) -> DataFrame:
         """One row per load: load keys, form, width, headers (array of the
@@ -88,12 +122,11 @@ class Landing:
         is_current, status.  Stored once for each state of the table's files,
         so every job reuses it until files land, change or go."""
         if self._profile is None:
-            files = self.df.select("_metadata.file_path", "_metadata.file_size",
-                                   "_metadata.file_modification_time").distinct()
-            state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+            state = self.files().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()
             key = (self.spark.sparkContext.applicationId, self.path, self.form, *state)
             if key not in _PROFILES:
-                plan, path = self._profile_plan(), scratch_path(self.spark, "load-profile")
+                plan = mark_current(summaries_of(self._file_loads(), self.form))
+                path = scratch_path(self.spark, "load-profile")
                 plan.write.parquet(path)
                 _PROFILES[key] = path, plan.schema
             path, schema = _PROFILES[key]
@@ -159,20 +192,31 @@ class Landing:
 def load_summaries(df: DataFrame, fields: list[str], form: str) -> DataFrame:
     """One row per load of ``df``: load keys, form, width, headers (fields
     1..width of the header record), records, short_records and valid."""
+    return summaries_of(load_parts(df, fields), form)
+
+
+def load_parts(df: DataFrame, fields: list[str], *parts: str) -> DataFrame:
+    """For each load, or for each load in each of ``parts``: how many records have
+    their first null where (``hist``), and the header record (``hdr``) if it is there."""
     n = len(fields)
     first_null = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(i + 1))
                               for i, f in enumerate(fields)], F.lit(n + 1))
     header = F.col("record_no") == 1
     # Per load and first-null position: a hash aggregate combined map-side,
     # so the shuffle carries at most width+2 rows per load whatever its size.
-    shapes = (df.select(*LOAD_KEYS, F.when(~header, first_null).alias("first_null"))
-              .groupBy(*LOAD_KEYS, "first_null").agg(F.count(F.lit(1)).alias("n")))
-    hist = shapes.groupBy(*LOAD_KEYS).agg(
+    shapes = (df.select(*parts, *LOAD_KEYS, F.when(~header, first_null).alias("first_null"))
+              .groupBy(*parts, *LOAD_KEYS, "first_null").agg(F.count(F.lit(1)).alias("n")))
+    hist = shapes.groupBy(*parts, *LOAD_KEYS).agg(
         F.collect_list(F.when(F.col("first_null").isNotNull(),
                               F.struct("first_null", "n"))).alias("hist"))
     # Header records: one row per load.
-    hdrs = df.filter(header).select("load_id", F.array(*fields).alias("hdr"))
-    loads = hist.join(hdrs, "load_id", "left")
+    hdrs = df.filter(header).select(*parts, "load_id", F.array(*fields).alias("hdr"))
+    return hist.join(hdrs, [*parts, "load_id"], "left")
+
+
+def summaries_of(parts: DataFrame, form: str) -> DataFrame:
+    """One row per load from what ``load_parts`` found."""
+    loads = parts.groupBy(*LOAD_KEYS).agg(F.flatten(F.collect_list("hist")).alias("hist"), F.max("hdr").alias("hdr"))
     width = F.coalesce(F.size(F.filter("hdr", lambda x: x.isNotNull())), F.lit(0))
     loads = loads.select(
         *LOAD_KEYS,

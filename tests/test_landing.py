@@ -6,7 +6,10 @@ import datetime as dt
 import pytest
 
 from fieldlens.operators.catalog import catalog_of
+from fieldlens.sources import landing as landing_module
 from fieldlens.sources.landing import Landing
+from tests.small_survey import PARENT_LOADS
+from tests.small_survey import landing as landed
 
 T = [dt.datetime(2023, 1, d) for d in range(1, 6)]
 SCHEMA = ("id bigint, fileset_id bigint, file_name string, load_id bigint, loaded_at timestamp, "
@@ -64,3 +67,24 @@ def test_catalog_names_repeats(landing):
     rows = catalog_of(landing).filter("file_name = 'c.csv'").orderBy("position").collect()
     assert [r["column_name"] for r in rows] == ["KEY", "x", "x.1", "X"]
     assert {r["file_role"] for r in rows} == {"P"}
+
+
+def test_only_files_that_landed_are_profiled(spark, tmp_path, monkeypatch):
+    """A load may be spread over files; a later file adds to what is known."""
+    def land(loads):
+        landed(spark, loads, 14).coalesce(1).write.mode("append").parquet(f"{tmp_path}/survey_parent.parquet")
+
+    read = []
+    real = landing_module.load_parts
+    monkeypatch.setattr(landing_module, "load_parts", lambda df, *a: read.append(df.count()) or real(df, *a))
+    fileset, name, load, at, records = PARENT_LOADS[0]
+    land([(fileset, name, load, at, records[:2])])
+    assert [r["records"] for r in Landing.open(spark, str(tmp_path), "parent").profile().collect()] == [1]
+    later = landed(spark, [(fileset, name, load, at, records)], 14).filter("record_no > 2").coalesce(1)
+    later.write.mode("append").parquet(f"{tmp_path}/survey_parent.parquet")
+    land(PARENT_LOADS[1:2])
+    found = Landing.open(spark, str(tmp_path), "parent").profile().collect()
+    assert sorted((r["load_id"], r["records"], r["width"], r["status"]) for r in found) == [
+        (1, 2, 13, "superseded"), (2, 3, 13, "current")]
+    Landing.open(spark, str(tmp_path), "parent").profile()
+    assert read == [2, 1 + len(PARENT_LOADS[1][4])]
