@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longest text, in characters, that enters a training sample.
+#: Characters of one text that a training sample holds; longer texts give excerpts
+#: of this length together, spread evenly over the whole text.
 SAMPLE_CHARS = 40_000
+EXCERPTS = 20
 
 
 def fold(parts: int, column: str = "doc_id") -> Column:
@@ -20,14 +22,20 @@ def sample_texts(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[list[st
 
     The rows with the smallest hashed ids are taken, so reruns agree, and the
     sample is small enough to be broadcast and collected: ``rows`` texts of
-    up to SAMPLE_CHARS characters.
+    up to about SAMPLE_CHARS characters.  An id that stands on several texts
+    gives the one with the smallest hash.
     """
     order = F.xxhash64("doc_id", F.lit(17))
     some = labels.filter("doc_id is not null and label is not null").orderBy(order, "label").limit(rows)
-    found = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS) \
-        .join(F.broadcast(some), "doc_id").collect()
-    found.sort(key=lambda r: (r["doc_id"], r["label"], r["text"]))
-    return [r["text"] for r in found[:rows]], [r["label"] for r in found[:rows]]
+    size = SAMPLE_CHARS // EXCERPTS
+    spread = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(
+        "text", (i * (F.length("text") - size) / (EXCERPTS - 1)).cast("int") + 1, F.lit(size)))
+    text = F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.array_join(spread, " "))
+    found = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(some), "doc_id") \
+        .select("doc_id", "label", text.alias("text")).groupBy("doc_id", "label") \
+        .agg(F.min_by("text", F.struct(F.xxhash64("text"), "text")).alias("text")).collect()
+    found.sort(key=lambda r: (r["doc_id"], r["label"]))
+    return [r["text"] for r in found], [r["label"] for r in found]
 
 
 class Logistic:

@@ -147,12 +147,13 @@ def _patterns(measures: np.ndarray) -> np.ndarray:
     return pattern
 
 
-def pattern_posteriors(counts: dict[int, int], rounds: int = 50) -> np.ndarray:
+def pattern_posteriors(counts: dict[int, int], settled: float = 1e-9) -> np.ndarray:
     """Probability of a good text for every possible vote pattern.
 
     Expectation-maximisation over pattern counts: each labeller has its own
     vote probabilities for good and for bad texts.  It starts from the belief
-    that a text with any bad vote is probably bad.
+    that a text with any bad vote is probably bad, and ends when no probability
+    moves by more than ``settled``.
     """
     labellers = len(LABELLERS)
     every = np.arange(3 ** labellers)
@@ -161,12 +162,14 @@ def pattern_posteriors(counts: dict[int, int], rounds: int = 50) -> np.ndarray:
     for pattern, n in counts.items():
         weight[pattern] = n
     good = np.where((votes == 2).any(axis=1), 0.1, 0.9)
-    for _ in range(rounds):
+    moved = 1.0
+    while moved > settled:
         log_odds = np.log((weight @ good + 1) / (weight @ (1 - good) + 1))
         for k in range(labellers):
             by_vote = np.array([[weight[votes[:, k] == v] @ side[votes[:, k] == v] + 1 for v in range(3)]
                                 for side in (good, 1 - good)])
             chance = by_vote / by_vote.sum(axis=1, keepdims=True)
             log_odds = log_odds + np.log(chance[0] / chance[1])[votes[:, k]]
-        good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        before, good = good, 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        moved = float(np.abs(good - before).max())
     return good

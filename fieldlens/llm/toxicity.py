@@ -116,11 +116,11 @@ def marking_fragments(texts: list[str], marks: list[int]) -> list[bytes]:
     def parts(word: bytes) -> set[bytes]:
         return {word[i:j] for i in range(len(word)) for j in range(i + 4, min(len(word), i + 12) + 1)}
 
-    likely = [w for w, n in seen[1].items() if 4 <= len(w) <= 40 and n > 2 and surplus(n, seen[0][w]) > 3]
+    likely = [w for w, n in seen[1].items() if len(w) >= 4 and n > 2 and surplus(n, seen[0][w]) > 3]
     wanted = set().union(*map(parts, likely)) if likely else set()
     toxic, other = Counter(), Counter()
     for word in seen[1].keys() | seen[0].keys():
-        for part in parts(word[:200]) & wanted:
+        for part in parts(word) & wanted:
             toxic[part] += seen[1][word]
             other[part] += seen[0][word]
     chosen: list[bytes] = []
