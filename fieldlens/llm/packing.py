@@ -18,16 +18,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fieldlens.llm.tables import arrow_map, small_batches
+from fieldlens.llm.tables import arrow_map, join_words, small_batches
 from fieldlens.session import stored
 
-CACHED_WORDS = 250_000       # of each of two generations
-_LOWER = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
+CACHED_WORDS = 400_000       # of each of two generations
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 2048, end_id: int = 1,
@@ -48,7 +48,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 2048,
         end = np.array([end_id], "<u4").tobytes()
         for batch in small_batches(batches, "text"):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of(batch.column("text"))):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, sequence_tokens):
@@ -106,23 +106,27 @@ class _WordTokenizer:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [self._words(t or "") for t in texts]
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        texts = pc.fill_null(texts, "")
+        if self.ignores_case:                       # special tokens do not ignore case
+            texts = pc.if_else(pc.match_substring(texts, "<"), texts, pc.ascii_lower(texts))
+        return join_words(pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "), self._word_ids)
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:          # words still in use come back from the older ones
             self.known, self.older = {"": b""}, self.known
-        missing = set().union(*split) - self.known.keys()
-        ended = {w for w in missing if w.endswith(self.ends) and w[:-1].isalpha()} if self.ends else set()
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        missing = {words[i] for i in new}
+        ended = {w for w in missing if w.endswith(self.ends) and w[:-1].lower().isalpha()} if self.ends else set()
         missing = (missing - ended | {w[:-1] for w in ended} | set(self.ends)) - self.known.keys()
         again = missing & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         self._learn(list(missing - again))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _words(self, text: str) -> list[str]:
-        if self.ignores_case and "<" not in text:   # special tokens do not ignore case
-            text = text.encode().translate(_LOWER).decode()
-        return text.replace("\n", " ").split(" ")
+        for i in new:
+            found[i] = self.known[words[i]]
+        return found
 
     def _learn(self, words: list[str]) -> None:
         for i in range(0, len(words), 2000):

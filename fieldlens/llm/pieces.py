@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fieldlens.llm.tables import arrow_map, small_batches
+from fieldlens.llm.tables import arrow_map, join_words, small_batches
 
 BLANK = "▁"             # stands for a blank inside pieces
 CACHED_WORDS = 250_000       # of each of two generations
 CACHED_LENGTH = 40           # longest word that is kept
-_WORD = re.compile(" *[^ ]+| +")
 
 
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
@@ -42,7 +41,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches):
         encoder = _encoder(model)
         for batch in small_batches(batches, "text"):
-            ids = encoder(batch.column("text").to_pylist())
+            ids = encoder(batch.column("text"))
             ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
             flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
             yield {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends), flat)}
@@ -172,23 +171,28 @@ class _Encoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [self._words(t) if t else [] for t in texts]
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        texts = pc.fill_null(texts, "")
+        full = pc.binary_length(texts).cast(pa.int64()).to_numpy() > 0
+        texts = pc.replace_substring(pc.if_else(pa.array(full), pc.binary_join_element_wise(" ", texts, ""), ""), BLANK, " ")
+        cut = next(c for c in map(chr, range(1, 0xD800)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        if self.table.splits_words:                 # a word and the blanks before it
+            texts = pc.replace_substring_regex(texts, "( +)", cut + "\\1")
+        return join_words(pc.split_pattern(texts, cut), self._word_ids)
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:          # words still in use come back from the older ones
             self.known, self.older = {}, self.known
-        missing = set().union(*split) - self.known.keys()
-        again = missing & self.older.keys()
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = sorted(missing - again, key=len)
-        self.known.update(zip(new, self.table.encode([w.replace(" ", BLANK) for w in new])))
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        while new and len(new[-1]) > CACHED_LENGTH:
-            del self.known[new.pop()]
-        return ids
-
-    def _words(self, text: str) -> list[str]:
-        text = " " + text.replace(BLANK, " ")
-        return _WORD.findall(text) if self.table.splits_words else [text]
+        found = list(map(self.known.get, words))
+        missing = {w: i for i, w in enumerate(words) if found[i] is None}
+        for w in missing.keys() & self.older.keys():
+            found[missing.pop(w)] = self.known[w] = self.older[w]
+        new = sorted(missing, key=len)
+        for w, ids in zip(new, self.table.encode([w.replace(" ", BLANK) for w in new])):
+            found[missing[w]] = ids
+            if len(w) <= CACHED_LENGTH:
+                self.known[w] = ids
+        return found
 
 
 class _Decoder:

@@ -94,3 +94,18 @@ def _array(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
+def join_words(words: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+    """Token ids of texts, as 32-bit numbers, from the lists of their words.
+
+    ``ids_of`` gives the ids of different words; each is asked for once."""
+    each = words.flatten().dictionary_encode()
+    found = ids_of(each.dictionary.to_numpy(zero_copy_only=False).tolist())
+    size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    first, code = np.cumsum(size) - size, each.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(size[code])])
+    at = np.repeat(first[code] - ends[:-1], size[code]) + np.arange(ends[-1])
+    ids = np.frombuffer(b"".join(found), "<u4")[at]
+    cuts = ends[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+    return [ids[lo:hi].tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])]

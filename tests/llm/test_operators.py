@@ -139,3 +139,13 @@ def test_vector_search_equals_brute_force(spark, search, whole):
     got = search(vectors, F.col("vec_id") % 20 == 0).collect()
     assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == expected
     assert search(vectors.limit(0), F.lit(True)).isEmpty()
+
+
+def test_packed_ids_equal_the_tokenizers(make_docs):
+    rng = random.Random(8)
+    parts = ["a", "İ", "TAKSİ", "Word", ".", ",", "'s", "<", "ß", "é", "1", "$$", "\n", " ", " ", "<|endoftext|>", "ﬁ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for row in pack_documents(make_docs(texts), TOKENIZER, with_ids=True).collect():
+        ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids + [1]
+        assert np.frombuffer(row["ids"], "<u4").tolist() == ids, texts[row["doc_id"]]
