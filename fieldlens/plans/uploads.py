@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions import csvparse
 from fieldlens.plans.loading import _out
 from fieldlens.sources.landing import table_path
-from fieldlens.sources.sinks import append_events, save, stamp_defaults
+from fieldlens.sources.sinks import append_events, if_present, save, stamp_defaults
 
 DOCUMENT_COLUMNS = ["id", "file_name", "file_path", "uploaded_by_uid", "date_added", "status"]
 
@@ -31,9 +31,12 @@ def ingest_documents(arrivals: DataFrame, path: str) -> DataFrame:
 
 def upload_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store uploaded files with name, path, owner, time, status and size,
-    skipping files without content (empty files are kept)."""
+    skipping files without content (empty files are kept).  A document table
+    kept in ``out_dir`` gains only the uploads whose id it lacks."""
     path = _out(spark, out_dir, "documents")
-    ingest_documents(uploads(spark, base_dir), path)
+    arrivals = uploads(spark, base_dir)
+    known = if_present(lambda: spark.read.parquet(path).select("id"))
+    ingest_documents(arrivals if known is None else arrivals.join(known, "id", "left_anti"), path)
     return spark.read.parquet(path).select(*DOCUMENT_COLUMNS, "size")
 
 
