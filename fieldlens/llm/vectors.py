@@ -30,10 +30,12 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int, search: Search, s
     ``search`` finds the ``k`` best candidates of each query in one tile.
     Candidates are all vectors with another id.  Null ids and null vectors,
     and those with a null or non-finite component, take no part.  Only
-    vectors of equal length are compared.
+    vectors of equal length are compared.  An id on several rows counts once,
+    with the smallest of its vectors (components compared in order).
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = vectors.filter(F.col("vec_id").isNotNull() & finite).select(
+    once = vectors.filter(F.col("vec_id").isNotNull() & finite).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    vectors = once.select(
         "vec_id", "vector", is_query.alias("is_query"), F.size("vector").alias("size"))
     total, queries = vectors.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     rows, columns = -(-queries // QUERIES), -(-total // CANDIDATES)

@@ -128,7 +128,10 @@ def test_vector_search_equals_brute_force(spark, search, whole):
     rows = [(i, rng.normal(size=8).round(2).tolist()) for i in range(400)]
     rows += [(400 + i, rows[7][1]) for i in range(60)]                       # ties
     odd = [(900, None), (901, [None] * 8), (902, [float("nan")] * 8), (903, [float("inf")] * 8)]
-    vectors = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>")
+    repeated = [rows[0]] * 3 + [rows[7]] * 30 + [(i, [99.0] * 8) for i in (20, 21)]
+    vectors = spark.createDataFrame(rows + odd + repeated, "vec_id long, vector array<double>")
+    for name in ("is_query", "size", "row", "tile", "score"):
+        vectors = vectors.withColumn(name, F.lit("x"))
     matrix = np.array([v for _, v in rows])
     matrix = np.floor(matrix * 64) if whole else matrix
     expected = []
