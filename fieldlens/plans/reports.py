@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.text import decimal_prefix, is_present, iso_instant, leading_date, number
 from fieldlens.operators.analysis import numeric_average, require_number, require_present
+from fieldlens.operators.pages import OrderedTable
 from fieldlens.operators.sequence import global_positions
+from fieldlens.session import checkpoint_root
 from fieldlens.sources.landing import Survey
 
 CODED_QUESTIONS = ["gender", "consent", "PGS_tenure_status", "PGS_certified", "PGS_group_member",
@@ -44,16 +46,22 @@ def distinct_answer_values(spark: SparkSession, base_dir: str,
 
 
 def submission_page(spark: SparkSession, base_dir: str, offset: int = 100,
-                    size: int = 50) -> DataFrame:
+                    size: int = 50, out_dir: str | None = None) -> DataFrame:
     """Rows offset+1 .. offset+size of current submissions ordered by
-    SubmissionDate text, KEY, load_id and record_no, with their rank."""
-    ans = Survey(spark, base_dir).parent.answers({"submission_date": "SubmissionDate",
-                                                  "submission_key": "KEY"})
-    order = [F.col("submission_date").asc_nulls_first(), F.col("submission_key").asc_nulls_first(),
-             F.col("load_id"), F.col("record_no")]
-    top = ans.orderBy(*order).limit(offset + size)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.filter(F.col("rank") > offset).select(
+    SubmissionDate text, KEY, load_id and record_no, with their rank.
+
+    The first page after files change stores all submissions in this order;
+    later pages, at any offset, read only their own part.  The order is kept in
+    ``out_dir``, or as long as the session without one."""
+    parent = Survey(spark, base_dir).parent
+    state = "-".join(map(str, parent.state()))
+    pages = OrderedTable(spark, f"{out_dir or checkpoint_root(spark)}/submission-order/{state}")
+    if not pages.filled():
+        ans = parent.answers({"submission_date": "SubmissionDate", "submission_key": "KEY"})
+        pages.fill(ans.select("load_id", "record_no", "submission_key", "submission_date"),
+                   [F.col("submission_date").asc_nulls_first(), F.col("submission_key").asc_nulls_first(),
+                    F.col("load_id"), F.col("record_no")])
+    return pages.page(offset, size, "rank").select(
         "rank", "load_id", "record_no", "submission_key", "submission_date")
 
 

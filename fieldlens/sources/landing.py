@@ -96,6 +96,10 @@ class Landing:
         listed = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path)
         return listed.select(F.to_json(F.struct(*FILE)).alias("file"))
 
+    def state(self) -> tuple[int, int]:
+        """What tells this state of the table's files from any other."""
+        return tuple(self.files().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first())
+
     def _file_loads(self) -> DataFrame:
         """What each file holds of each load.  Reads only files not seen before."""
         kept = self.spark.conf.get(PROFILE_FOLDER, None)
@@ -122,8 +126,7 @@ class Landing:
         is_current, status.  Stored once for each state of the table's files,
         so every job reuses it until files land, change or go."""
         if self._profile is None:
-            state = self.files().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()
-            key = (self.spark.sparkContext.applicationId, self.path, self.form, *state)
+            key = (self.spark.sparkContext.applicationId, self.path, self.form, *self.state())
             if key not in _PROFILES:
                 plan = mark_current(summaries_of(self._file_loads(), self.form))
                 path = scratch_path(self.spark, "load-profile")

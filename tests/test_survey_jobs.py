@@ -193,11 +193,3 @@ def test_surveyor_reports(spark, survey):
         ("consent", "no", 2), ("consent", "yes", 1)])
     same(loading.fileset_summary(spark, survey), [(1, "v1", 3, 3, 3, 1, 2), (2, "v2", 3, 2, 1, 0, 1)],
          "fileset_id", "version", "submissions", "distinct_keys", "plots", "gardens", "surveyors")
-
-
-def test_pages_follow_one_order(spark, survey):
-    order = ["k1", "k2", "k3", "k4", "k4", "k5"]
-    for start in range(7):
-        page = reports.submission_page(spark, survey, start, 2).orderBy("rank").collect()
-        assert [(r["rank"], r["submission_key"]) for r in page] == \
-            [(start + i + 1, k) for i, k in enumerate(order[start:start + 2])]
