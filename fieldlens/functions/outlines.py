@@ -65,8 +65,8 @@ def _crossings(start: np.ndarray, slope: np.ndarray, bottom: np.ndarray, top: np
 
 
 def areas(x: pd.Series, y: pd.Series) -> pd.Series:
-    """The area of each outline."""
-    return pd.Series([shared_area(np.column_stack(o)) for o in zip(x, y)], dtype="float64")
+    """The area of each outline; one without points has none."""
+    return pd.Series([shared_area(np.column_stack(o)) if len(o[0]) else 0.0 for o in zip(x, y)], dtype="float64")
 
 
 def shared_areas(x_a: pd.Series, y_a: pd.Series, x_b: pd.Series, y_b: pd.Series) -> pd.Series:

@@ -1,8 +1,10 @@
-"""Records that should not both be there: land claimed twice, farmers entered
-twice under slightly different spellings."""
+"""Claims that can't be right: land claimed twice, areas that their outlines don't
+bear out, farmers entered twice under slightly different spellings."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from fieldlens.sources.landing import Survey
 POINT = r"^(-?[0-9]+(?:\.[0-9]+)?) +(-?[0-9]+(?:\.[0-9]+)?)(?: |\z)"
 #: Square degrees; far below what the digits of mapped points can enclose.
 NO_AREA = 1e-15
+DEGREE_METRES = math.pi * 6_371_000 / 180     # of latitude
+RAI = 1600                                    # square metres
 
 
 def _numbers(group: int) -> Column:
@@ -25,19 +29,49 @@ def _numbers(group: int) -> Column:
     return F.transform("points", lambda p: F.regexp_extract(p, POINT, group).try_cast("double"))
 
 
+def _with_points(plots: DataFrame) -> DataFrame:
+    """Add the ``lats`` and ``lons`` of the points of each ``shape``, null where one
+    can't be read or lies off the earth, or where they are fewer than three."""
+    points = F.filter(F.split("shape", ";"), lambda p: p != "")
+    read = plots.withColumn("points", points).withColumn(
+        "points", F.when((F.size("points") >= 3) & F.forall("points", lambda p: p.rlike(POINT)), F.col("points")))
+    read = read.select("*", _numbers(1).alias("lats"), _numbers(2).alias("lons")).drop("points")
+    on_earth = F.forall("lats", lambda v: F.abs(v) <= 90) & F.forall("lons", lambda v: F.abs(v) <= 180)
+    return read.withColumns({c: F.when(on_earth, F.col(c)) for c in ("lats", "lons")})
+
+
+def _area() -> Column:
+    """Square degrees that ``lats`` and ``lons`` enclose; null ones enclose nothing."""
+    cloudpickle.register_pickle_by_value(outlines)
+    none = F.array().cast("array<double>")
+    return F.pandas_udf(outlines.areas, "double")(F.coalesce("lons", none), F.coalesce("lats", none))
+
+
 def plot_outlines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current plots with a usable outline: ``plot`` (load_id, record_no),
     ``plot_key``, ``parent_key``, the points' ``lats`` and ``lons``, and ``area``
     in square degrees."""
     plots = Survey(spark, base_dir).plots.answers({"shape": "plot_shape", "plot_key": "KEY", "parent_key": "PARENT_KEY"})
-    points = F.filter(F.split("shape", ";"), lambda p: p != "")
-    read = plots.select(F.struct("load_id", "record_no").alias("plot"), "plot_key", "parent_key", points.alias("points")) \
-        .filter((F.size("points") >= 3) & F.forall("points", lambda p: p.rlike(POINT)))
-    read = read.select("*", _numbers(1).alias("lats"), _numbers(2).alias("lons")).drop("points").filter(
-        F.forall("lats", lambda v: F.abs(v) <= 90) & F.forall("lons", lambda v: F.abs(v) <= 180))
-    cloudpickle.register_pickle_by_value(outlines)
-    area = F.pandas_udf(outlines.areas, "double")
-    return read.withColumn("area", area("lons", "lats")).filter(F.col("area") > NO_AREA)
+    read = _with_points(plots).filter("lats is not null").select(
+        F.struct("load_id", "record_no").alias("plot"), "plot_key", "parent_key", "lats", "lons")
+    return read.withColumn("area", _area()).filter(F.col("area") > NO_AREA)
+
+
+def mapped_area_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The area declared for each plot beside the one that its outline encloses,
+    in rai, and their ratio; ``status`` says what is missing, if anything.
+
+    Plots are small, so degrees become metres by the outline's middle latitude."""
+    plots = _with_points(Survey(spark, base_dir).plots.answers({"shape": "plot_shape", "declared": "plot_area_rai"}))
+    middle = F.radians((F.array_min("lats") + F.array_max("lats")) / 2)
+    declared = F.when(F.col("declared").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("declared").try_cast("double"))
+    plots = plots.withColumn("area", _area()).select(
+        "load_id", "record_no", "shape", F.when(declared > 0, declared).alias("declared_rai"),
+        F.when(F.col("area") > NO_AREA, F.col("area") * F.cos(middle) * (DEGREE_METRES ** 2 / RAI)).alias("mapped_rai"))
+    status = (F.when(is_blank("shape"), "no_outline").when(F.col("mapped_rai").isNull(), "bad_outline")
+              .when(F.col("declared_rai").isNull(), "no_declared_area").otherwise("ok"))
+    return plots.select("load_id", "record_no", status.alias("status"), "mapped_rai", "declared_rai",
+                        F.try_divide("declared_rai", "mapped_rai").alias("ratio"))
 
 
 def overlapping_plot_claims(spark: SparkSession, base_dir: str, least_share: float = 0.01) -> DataFrame:

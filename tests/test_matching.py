@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions.outlines import shared_area
 from fieldlens.operators.boxes import overlapping_boxes
 from fieldlens.operators.spelling import similar_texts
-from fieldlens.plans.matching import overlapping_plot_claims, probable_repeat_farmers
+from fieldlens.plans.matching import mapped_area_check, overlapping_plot_claims, probable_repeat_farmers
 from tests.small_survey import DAY, landing
 
 SQUARE = [(0, 0), (4, 0), (4, 4), (0, 4)]
@@ -119,3 +119,25 @@ def test_people_entered_twice(spark, survey):
     found = {tuple(r)[1:] for r in probable_repeat_farmers(spark, survey).collect()}
     assert found == {("Somchai", "Dee", "somchai", "dee", 0), ("Somchai", "Dee", "Somchay", "Deee", 2),
                      ("Somchay", "Deee", "somchai", "dee", 2)}
+
+
+def test_declared_areas_against_outlines(spark, tmp_path):
+    corners = ["14 100 3 1", "14 100.001", "14.001 100.001 0 0", "14.001 100"]
+    square = ";".join(corners)
+    metres = 6_371_000 * np.pi / 180 / 1000                           # a thousandth of a degree
+    rai = metres ** 2 * np.cos(np.radians(14.0005)) / 1600
+    cases = [(square, "15", "ok"), (";".join(corners[::-1]) + ";", "7.5", "ok"), (";".join(corners[2:] + corners[:2]), "1", "ok"),
+             (square, "-15", "no_declared_area"), (square, "0", "no_declared_area"), (square, "", "no_declared_area"),
+             (square, "15 rai", "no_declared_area"), ("", "15", "no_outline"), (None, "15", "no_outline"),
+             (";".join(corners[:2]), "15", "bad_outline"), (square + ";x", "15", "bad_outline"),
+             (square + ";91 100", "15", "bad_outline"), (";".join(corners[:2] * 2), "15", "bad_outline")]
+    records = [["PARENT_KEY", "plot_area_rai", "KEY", "plot_shape"]] + [["", d, "k", s] for s, d, _ in cases]
+    plots = landing(spark, [(1, "p.csv", 1, DAY[0], records)], 4)
+    plots.withColumn("csv_field4", F.coalesce("csv_field4", F.lit(""))).write.parquet(f"{tmp_path}/survey_plots.parquet")
+    got = sorted(mapped_area_check(spark, str(tmp_path)).collect(), key=lambda r: r["record_no"])
+    assert [r["status"] for r in got] == [status for _, _, status in cases]
+    for row, (_, declared, status) in zip(got, cases):
+        mapped = rai if status in ("ok", "no_declared_area") else None
+        assert row["mapped_rai"] == (mapped and pytest.approx(mapped))
+        assert row["declared_rai"] == (None if status == "no_declared_area" else float(declared))
+        assert row["ratio"] == (pytest.approx(float(declared) / rai) if status == "ok" else None)
