@@ -1,7 +1,9 @@
 """N-gram Jaccard join: documents whose word shingle sets overlap.
 
 Prefix filtering.  Shingles get one order for the whole corpus, rare ones
-first, from counts over all documents in a table of fixed size.  Two sets
+first, from counts over all documents in a table that grows with the texts: in
+a crowded one rare and common shingles look alike, and common ones bring
+unrelated documents together.  Two sets
 that reach the threshold must share shingles among the first few of each, so
 only these prefixes are joined.  Documents with equal sets count as one class
 throughout.
@@ -33,13 +35,13 @@ from fieldlens.llm.words import mix, shingles, utf8, word_hashes
 from fieldlens.operators.graph import link_components
 from fieldlens.session import stored
 
-ORDER_BITS = 20          # the shingle count table has 2**20 cells
-SEGMENTS = 64            # summed in so many parts
+CELL_BYTES = 512         # of text for each cell of the shingle count table
+ORDER_BITS = (20, 26)    # it has 2**20 cells at least and 2**26 at most, a byte each
+SEGMENT = 1 << 14        # cells that are summed together
 PAIRED_CLASSES = 48      # a shingle with more classes links them to the first
 TILE_SHINGLES = 500_000  # size of each side of a verification tile
 SUFFIX_BINS = 16
 _LOW = np.uint64((1 << 56) - 1)
-_CELL = np.uint64(64 - ORDER_BITS)
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, threshold: str = "0.8") -> DataFrame:
@@ -86,27 +88,39 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int):
         yield batch, [np.unique(values[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
+def _order_bits(text_bytes: int) -> int:
+    """The shingle count table has two to this power cells."""
+    least, most = ORDER_BITS
+    return min(most, max(least, (text_bytes // CELL_BYTES).bit_length()))
+
+
+def _cells(shingle_set: np.ndarray, size: int) -> np.ndarray:
+    """The cells of shingles in a count table of ``size``, a power of two."""
+    return (shingle_set >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
 def _rare_first(docs: DataFrame, words: int) -> np.ndarray:
     """A frequency step for each cell of the shingle count table.
 
-    Counts of all documents are summed in Spark; 1 MB reaches the driver
-    whatever the corpus size.  Shingles that share a cell share its count,
-    which can only make the order less sharp, never the result different.
+    Counts of all documents are summed in Spark; a byte for each cell reaches
+    the driver.  Shingles that share a cell share its count, which can only make
+    the order less sharp, never the result different.
     """
-    width = (1 << ORDER_BITS) // SEGMENTS
+    size = 1 << _order_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def count(batches):
-        total = np.zeros(1 << ORDER_BITS, np.uint32)
+        total = np.zeros(size, np.uint32)
         for _, sets in _shingle_sets(batches, words):
-            cells = (np.concatenate(sets) >> _CELL).astype(np.int64)
-            total += np.bincount(cells, minlength=len(total)).astype(np.uint32)
+            np.add.at(total, _cells(np.concatenate(sets), size), np.uint32(1))
         pack = zstandard.ZstdCompressor(1).compress
-        yield {"segment": range(SEGMENTS),
-               "counts": [pack(part.tobytes()) for part in total.reshape(SEGMENTS, width)]}
+        for first in range(0, size, SEGMENT * 64):
+            parts = total[first:first + SEGMENT * 64].reshape(-1, SEGMENT)
+            yield {"segment": range(first // SEGMENT, first // SEGMENT + len(parts)),
+                   "counts": [pack(part.tobytes()) for part in parts]}
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in by_key(parts, "segment"):
-            total = np.zeros(width)
+            total = np.zeros(SEGMENT)
             for packed in part["counts"]:
                 total += np.frombuffer(zstandard.decompress(packed.as_py()), np.uint32)
             step = np.minimum(255, 8 * np.log2(total + 1)).astype(np.uint8)
@@ -115,7 +129,7 @@ def _rare_first(docs: DataFrame, words: int) -> np.ndarray:
     schema = "segment int, counts binary"
     counts = arrow_map(docs.select("text"), count, schema).repartition("segment")
     rows = arrow_map(counts.sortWithinPartitions("segment"), add, schema).collect()
-    steps = np.zeros((SEGMENTS, width), np.uint8)
+    steps = np.zeros((size // SEGMENT, SEGMENT), np.uint8)
     for row in rows:
         steps[row["segment"]] = np.frombuffer(row["counts"], np.uint8)
     return steps.reshape(-1)
@@ -123,7 +137,7 @@ def _rare_first(docs: DataFrame, words: int) -> np.ndarray:
 
 def _ordered(shingle_set: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The set in corpus order: frequency step in the top byte, then hash."""
-    step = order[(shingle_set >> _CELL).astype(np.int64)].astype(np.uint64)
+    step = order[_cells(shingle_set, len(order))].astype(np.uint64)
     return np.sort((step << np.uint64(56)) | (shingle_set & _LOW))
 
 
