@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from fieldlens.llm import jaccard
 from fieldlens.llm.jaccard import jaccard_groups
 
 
@@ -63,3 +64,14 @@ def test_equals_brute_force(make_docs, words, threshold, num, den):
 def test_no_documents(make_docs):
     out = jaccard_groups(make_docs([]))
     assert out.columns == ["doc_id", "n_shingles", "n_links", "component_id"] and out.isEmpty()
+
+
+def test_shingle_counts_stay_apart_in_a_larger_corpus(make_docs, monkeypatch):
+    """Made-up texts without a common shingle: however many there are, few of
+    their shingles share a cell of the count table, so none looks common."""
+    monkeypatch.setattr(jaccard, "ORDER_BITS", (14, 26))
+    monkeypatch.setattr(jaccard, "CELL_BYTES", 8)
+    for documents in (100, 6000):
+        steps = jaccard._rare_first(make_docs([" ".join(f"{d}x{i}" for i in range(60)) for d in range(documents)]), 4)
+        assert (steps > 0).sum() > 40 * documents / 4
+        assert steps.max() < 8 * 4                       # fewer than sixteen in any cell
