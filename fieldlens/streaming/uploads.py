@@ -16,6 +16,8 @@ from fieldlens.sources.buckets import BucketedTable
 from fieldlens.sources.inbox import arriving_uploads, upload_contents
 from fieldlens.streaming.landing import StreamState
 
+#: Uploads that a batch takes.  They are small files, while each batch has a cost of its own.
+BATCH_UPLOADS = 10_000
 UPLOAD_ORDER = ["date_added", "id"]
 UPLOAD_COLUMNS = ["id", "file_path", "uploaded_by_uid", "date_added", "size"]
 #: Answers that the stored submissions hold, by column.
@@ -61,7 +63,7 @@ def latest_submissions(rows: DataFrame) -> DataFrame:
 
 
 def upload_submission_merge(spark: SparkSession, inbox: str, state_root: str | None = None,
-                            max_files_per_trigger: int = 100) -> DataFrame:
+                            max_files_per_trigger: int = BATCH_UPLOADS) -> DataFrame:
     """Merge the records of uploaded CSV files into one stored table of submissions.
 
     Files must be UTF-8, have records as wide as their header and a column ``KEY``;
