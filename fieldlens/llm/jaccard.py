@@ -41,6 +41,8 @@ SEGMENT = 1 << 14        # cells that are summed together
 PAIRED_CLASSES = 48      # a shingle with more classes links them to the first
 TILE_SHINGLES = 500_000  # size of each side of a verification tile
 SUFFIX_BINS = 16
+MARK_SEGMENT = 1 << 15   # bits that are set together in the table of marked ids
+MARK_SEGMENTS = 1 << 13  # most segments of that table: 32 MB
 _LOW = np.uint64((1 << 56) - 1)
 
 
@@ -265,7 +267,7 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, limit: Fraction, o
     placed = placed.select(
         "doc_id", "class", "copies", "side", (F.col("side") != F.col("other")).alias("across"),
         F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other")).alias("tile"))
-    rows = docs.join(placed, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    rows = _marked(docs, groups).join(placed, "doc_id").repartition("tile").sortWithinPartitions("tile")
 
     def verify(batches):
         for tile in by_key(batches, "tile"):
@@ -287,6 +289,30 @@ def _verified(docs: DataFrame, groups: DataFrame, words: int, limit: Fraction, o
     return arrow_map(rows, verify, "class long, root long, links long")
 
 
+def _marked(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is among ``members``, and a few others.
+
+    A join of large tables moves every text, though few have likely partners.
+    Here a bit for each member goes to the texts instead.  Ids can share a bit,
+    the more the fuller a table of the largest size is, which only lets more
+    texts through."""
+    segments = min(MARK_SEGMENTS, 1 << (16 * members.count() // MARK_SEGMENT).bit_length())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(segments * MARK_SEGMENT))
+    marks = members.select(F.floor(place / MARK_SEGMENT).cast("int").alias("segment"),
+                           (place % MARK_SEGMENT).alias("bit"))
+    table = np.zeros((segments, MARK_SEGMENT // 8), np.uint8)
+    for row in marks.groupBy("segment").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+        table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    bits = docs.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    @F.arrow_udf("boolean")
+    def is_marked(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((bits.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.filter(is_marked(place))
+
+
 def _links(sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray | None,
            limit: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Link the sets of one tile; with ``sides``, only across them.

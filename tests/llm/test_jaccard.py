@@ -75,3 +75,12 @@ def test_shingle_counts_stay_apart_in_a_larger_corpus(make_docs, monkeypatch):
         steps = jaccard._rare_first(make_docs([" ".join(f"{d}x{i}" for i in range(60)) for d in range(documents)]), 4)
         assert (steps > 0).sum() > 40 * documents / 4
         assert steps.max() < 8 * 4                       # fewer than sixteen in any cell
+
+
+def test_only_texts_with_likely_partners_are_moved(make_docs):
+    docs = make_docs([(i * 7 - 3000, f"text {i}") for i in range(5000)] + [(None, "no id")])
+    members = docs.filter("doc_id % 100 = 0").select("doc_id")
+    kept = {r["doc_id"] for r in jaccard._marked(docs, members).collect()}
+    wanted = {r["doc_id"] for r in members.collect()}
+    assert wanted <= kept and len(kept) < 2 * len(wanted) + 100
+    assert jaccard._marked(docs, members.limit(0)).count() == 0
