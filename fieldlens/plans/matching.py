@@ -107,6 +107,6 @@ def probable_repeat_farmers(spark: SparkSession, base_dir: str) -> DataFrame:
         birth_date("_age").alias("birth_date"), "farmer_name", "farmer_surname").filter("birth_date is not null").distinct()
     people = people.select("birth_date", F.struct("farmer_name", "farmer_surname", "birth_date").alias("person"),
                            F.lower(F.concat_ws(" ", "farmer_name", "farmer_surname")).alias("full_name"))
-    pairs = similar_texts(stored(people, "people"), "birth_date", "full_name", "person")
+    pairs = similar_texts(people, "birth_date", "full_name", "person")
     return pairs.select("a.birth_date", F.col("a.farmer_name").alias("farmer_name_a"), F.col("a.farmer_surname").alias("farmer_surname_a"),
                         F.col("b.farmer_name").alias("farmer_name_b"), F.col("b.farmer_surname").alias("farmer_surname_b"), "edits")

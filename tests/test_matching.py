@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.outlines import shared_area
 from fieldlens.operators.boxes import overlapping_boxes
+from fieldlens.operators import spelling
 from fieldlens.operators.spelling import similar_texts
 from fieldlens.plans.matching import mapped_area_check, overlapping_plot_claims, probable_repeat_farmers
 from tests.small_survey import DAY, landing
@@ -90,6 +91,17 @@ def test_similar_texts_equal_brute_force(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_texts_meet_by_number_alone(spark, monkeypatch):
+    """Each text takes part under many segments, so it must not be copied for each."""
+    met = []
+    near_pairs = spelling._near_pairs
+    monkeypatch.setattr(spelling, "_near_pairs", lambda rows: met.append(near_pairs(rows)) or met[0])
+    rows = [(0, 1, "abcdefgh"), (1, 1, "abcdefxy"), (2, 1, "abcstuvw"), (3, 2, "abcdefgh")]
+    found = similar_texts(spark.createDataFrame(rows, "id int, day int, name string"), "day", "name", "id").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 2)]
+    assert [f.dataType.typeName() for f in met[0].schema] == ["long", "long"] and met[0].count() == 1
+
+
 @pytest.fixture
 def survey(spark, tmp_path):
     def shape(x, y, side=0.002):
