@@ -4,6 +4,7 @@ bear out, farmers entered twice under slightly different spellings."""
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,11 +41,17 @@ def _with_points(plots: DataFrame) -> DataFrame:
     return read.withColumns({c: F.when(on_earth, F.col(c)) for c in ("lats", "lons")})
 
 
+def _once(measure: Callable) -> Callable:
+    """A function of columns for ``measure``.  Spark would compute a deterministic one
+    again, with all that it reads, for a filter on its result."""
+    return F.pandas_udf(measure, "double").asNondeterministic()
+
+
 def _area() -> Column:
     """Square degrees that ``lats`` and ``lons`` enclose; null ones enclose nothing."""
     cloudpickle.register_pickle_by_value(outlines)
     none = F.array().cast("array<double>")
-    return F.pandas_udf(outlines.areas, "double")(F.coalesce("lons", none), F.coalesce("lats", none))
+    return _once(outlines.areas)(F.coalesce("lons", none), F.coalesce("lats", none))
 
 
 def plot_outlines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def plot_outlines(spark: SparkSession, base_dir: str) -> DataFrame:
     ``plot_key``, ``parent_key``, the points' ``lats`` and ``lons``, and ``area``
     in square degrees."""
     plots = Survey(spark, base_dir).plots.answers({"shape": "plot_shape", "plot_key": "KEY", "parent_key": "PARENT_KEY"})
-    read = _with_points(plots).filter("lats is not null").select(
+    read = _with_points(plots).select(
         F.struct("load_id", "record_no").alias("plot"), "plot_key", "parent_key", "lats", "lons")
     return read.withColumn("area", _area()).filter(F.col("area") > NO_AREA)
 
@@ -89,7 +96,7 @@ def overlapping_plot_claims(spark: SparkSession, base_dir: str, least_share: flo
     for side in "ab":
         pairs = pairs.join(plots.select(*[F.col(c).alias(f"{c}_{side}") for c in plots.columns]),
                            F.col(side) == F.col(f"plot_{side}"))
-    shared = F.pandas_udf(outlines.shared_areas, "double")
+    shared = _once(outlines.shared_areas)
     share = shared("lons_a", "lats_a", "lons_b", "lats_b") / F.least("area_a", "area_b")
     return pairs.select(
         F.col("a.load_id").alias("load_id_a"), F.col("a.record_no").alias("record_no_a"),

@@ -11,7 +11,7 @@ from fieldlens.functions.outlines import shared_area
 from fieldlens.operators.boxes import overlapping_boxes
 from fieldlens.operators import spelling
 from fieldlens.operators.spelling import similar_texts
-from fieldlens.plans.matching import mapped_area_check, overlapping_plot_claims, probable_repeat_farmers
+from fieldlens.plans.matching import mapped_area_check, overlapping_plot_claims, plot_outlines, probable_repeat_farmers
 from tests.small_survey import DAY, landing
 
 SQUARE = [(0, 0), (4, 0), (4, 4), (0, 4)]
@@ -120,6 +120,13 @@ def survey(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_areas_are_computed_once(spark, survey, capsys):
+    for plots, steps in ((plot_outlines(spark, survey), 1), (overlapping_plot_claims(spark, survey), 1)):
+        capsys.readouterr()
+        plots.explain("simple")
+        assert capsys.readouterr().out.count("ArrowEvalPython") == steps
+
+
 def test_land_claimed_twice(spark, survey):
     found = {(r["plot_key_a"], r["plot_key_b"]): round(r["overlap_share"], 6) for r in overlapping_plot_claims(spark, survey).collect()}
     assert found == {("a", "b"): .5, ("b", "c"): 1, ("a", "no parent"): 1, ("a", "no parent either"): 1,
