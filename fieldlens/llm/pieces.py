@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -86,11 +85,11 @@ class PieceTable:
         self.automaton = ahocorasick.Automaton()
         for text, i in self.id.items():
             if self._comes_out(text):
-                self.automaton.add_word(text, (len(text), i, _Apart(self, i)))
+                self.automaton.add_word(text, (len(text), i, {}))      # what stays apart on the left
         self.automaton.make_automaton()
         #: No piece goes on after a word, so each word can be encoded by itself.
         self.splits_words = not any(re.search(f"[^{BLANK}]{BLANK}", t) for t in self.id)
-        self.size = [len(self.text.get(i, "")) for i in ids] + [1]       # the last one, -1, is for a character
+        self.size = {i: len(t) for t, i in self.id.items()} | {-1: 1}
         used = set().union(*self.id)
         self.gap = next(c for c in map(chr, range(1, 0xD800)) if c not in used)
 
@@ -129,43 +128,39 @@ class PieceTable:
                 until, left = (a, 1), halves[left][1]
 
     def encode(self, words: list[str]) -> list[bytes]:
-        """Ids, as 32-bit numbers, of words."""
-        text = self.gap.join(words).replace(" ", BLANK)
+        """Ids, as 32-bit numbers, of words whose blanks are written as in pieces."""
+        text = self.gap.join(words)
         last = [-1] * len(text)             # the last piece of each prefix; -1 spells a character
         done = -1
-        for end, (length, piece, apart) in self.automaton.iter(text):
-            # Before the whole text comes last[-1], which isn't set yet.
-            if end != done and apart[last[end - length]]:
-                last[end] = piece
-                done = end
-        ids, places, at, size, gap = [], [], len(text) - 1, self.size, self.gap
+        for end, (length, piece, after) in self.automaton.iter(text):
+            if end == done:
+                continue
+            before = end - length
+            if before >= 0:
+                left = last[before]
+                fits = after.get(left)
+                if fits is None:
+                    fits = after[left] = left < 0 or self._stay_apart(left, piece)
+                if not fits:
+                    continue
+            last[end] = piece
+            done = end
+        ids, places, at, size = [], [], len(text) - 1, self.size
         while at >= 0:
             piece = last[at]
-            if piece >= 0:
-                ids.append(piece)
-                places.append(at)
-            elif text[at] != gap:
+            if piece < 0:
                 spelled = [self.bytes[b] for b in reversed(text[at].encode())]
                 ids += spelled
                 places += [at] * len(spelled)
+            else:
+                ids.append(piece)
+                places.append(at)
             at -= size[piece]
         found = np.array(ids[::-1], np.int32).tobytes()
         begin = np.cumsum([0] + [len(w) + 1 for w in words])
-        cuts = 4 * np.searchsorted(np.array(places[::-1], np.int64), begin)       # gaps have no ids
-        return [found[lo:hi] for lo, hi in pairwise(cuts.tolist())]
-
-
-class _Apart(dict):
-    """Whether a piece stays apart from the piece before it, by that piece; found
-    out when first asked for."""
-
-    def __init__(self, table: PieceTable, piece: int):
-        super().__init__({-1: True})
-        self.table, self.piece = table, piece
-
-    def __missing__(self, left: int) -> bool:
-        self[left] = fits = self.table._stay_apart(left, self.piece)
-        return fits
+        # A gap is one character between words, spelled in as many bytes.
+        cuts = 4 * np.searchsorted(np.array(places[::-1], np.int64), [begin[:-1], begin[1:] - 1])
+        return [found[lo:hi] for lo, hi in cuts.T.tolist()]
 
 
 class _Encoder:
@@ -193,7 +188,7 @@ class _Encoder:
         for w in missing.keys() & self.older.keys():
             found[missing.pop(w)] = self.known[w] = self.older[w]
         new = sorted(missing, key=len)
-        for w, ids in zip(new, self.table.encode(new)):
+        for w, ids in zip(new, self.table.encode([w.replace(" ", BLANK) for w in new])):
             found[missing[w]] = ids
             if len(w) <= CACHED_LENGTH:
                 self.known[w] = ids
