@@ -88,3 +88,8 @@ def test_only_files_that_landed_are_profiled(spark, tmp_path, monkeypatch):
         (1, 2, 13, "superseded"), (2, 3, 13, "current")]
     Landing.open(spark, str(tmp_path), "parent").profile()
     assert read == [2, 1 + len(PARENT_LOADS[1][4])]
+
+
+def test_records_and_headers_are_read_in_one_scan(landing):
+    found = landing_module.load_parts(landing.df, landing.fields)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
