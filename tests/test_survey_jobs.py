@@ -4,6 +4,7 @@ against rows worked out by hand."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fieldlens.operators.catalog import lineage_labels_of
 from fieldlens.plans import admin, ages, catalog, loading, people, reports, reshape, rules, uploads
@@ -112,6 +113,14 @@ def test_rule_inputs_are_cleaned(spark, survey, tmp_path):
         for row, values in kept.items() for field, value in zip(fields, values)])
 
 
+def test_rule_inputs_are_parted_without_a_sort(spark, survey, tmp_path, monkeypatch):
+    """A partitioned write holds and sorts all rows of a task."""
+    rules.rule_check(spark, survey)  # what loads hold is stored by now
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("partitioned write"))
+    cleaned = rules.post_load_clean(spark, survey, str(tmp_path))
+    same(cleaned.groupBy("group_id").count(), [(1, 6), (2, 8)])
+
+
 def test_rule_definitions_and_questions(spark, survey):
     same(rules.rule_definition_aggregates(spark, survey),
          [(1, YIELD, None, 20.0, 2), (2, YIELD, "S1", 1.0, 1), (2, YIELD, "S2", 3.0, 3)])
